@@ -40,9 +40,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="flowscope-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowscope-"))
+        base = spark.sparkContext.getCheckpointDir()
     base = base.rstrip("/")
     path = "/".join([base, *parts]) if parts else base
     if path.startswith("file:"):
