@@ -119,3 +119,23 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.top_coefficients(logistic_coefficients(spark, base_dir))
+
+
+def live_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement of the forest's classes with the labels carried in live messages.
+
+    Scoring the decoded messages in batch gives the same predictions as the
+    streaming scorer (same decode, same bundle); messages without a mapped
+    label are left out.
+    """
+    from flowscope.functions import attack_family
+    from flowscope.operators import messages as ms
+    from flowscope.sources.tables import read_table
+
+    dec = ms.decode(read_table(spark, base_dir, "flow_messages"), with_label=True)
+    scored = tr.score(dec.withColumn("actual", attack_family("label")), forest_bundle(spark, base_dir))
+    return (
+        scored.filter(F.col("actual") != tx.UNMAPPED)
+        .groupBy("actual", "predicted_class").agg(F.count(F.lit(1)).alias("flows"))
+        .orderBy("actual", "predicted_class")
+    )

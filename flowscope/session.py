@@ -16,6 +16,8 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -52,3 +54,27 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ensure_dir(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (on any Hadoop-supported file system) if it is missing."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+    return path
+
+
+def move_file(spark: SparkSession, src: str, dst_dir: str) -> str:
+    """Move one file into ``dst_dir`` (a rename on the same file system)."""
+    jvm = spark._jvm
+    src_path = jvm.org.apache.hadoop.fs.Path(src)
+    fs = src_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    dst = jvm.org.apache.hadoop.fs.Path(dst_dir)
+    if not fs.exists(dst):
+        fs.mkdirs(dst)
+    target = jvm.org.apache.hadoop.fs.Path(dst, src_path.getName())
+    if fs.exists(src_path):
+        fs.rename(src_path, target)
+    return target.toString()
