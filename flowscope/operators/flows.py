@@ -112,12 +112,13 @@ def segments(assigned: DataFrame) -> DataFrame:
         F.sum(F.when(~fwd, pay).otherwise(0)).alias("b_bwd"),
         F.sum(pay * pay).alias("sq"),
         F.stddev_samp(pay).alias("sd"),
+        F.max(F.when(fwd, pay)).alias("fwd_max"),
     ]
     aggs += [F.count_if((F.col("tcp_flags").bitwiseAND(bit)) != 0).alias(f"{name}_n") for name, bit in FLAG_BITS.items()]
     return assigned.groupBy("source_file", *CONVERSATION, "flow_start").agg(*aggs)
 
 
-def _features(df: DataFrame, source: str, start: str, end: str, std) -> DataFrame:
+def _features(df: DataFrame, source: str, start: str, end: str, std, extra=()) -> DataFrame:
     """Final flow columns from merged statistics."""
     dur = F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
     total = (F.col("b_fwd") + F.col("b_bwd")).cast("double")
@@ -140,6 +141,7 @@ def _features(df: DataFrame, source: str, start: str, end: str, std) -> DataFram
         F.when(dur == 0, F.lit(0.0)).otherwise(total * 1_000_000 / dur).alias("flow_bytes_s"),
         F.when(dur == 0, F.lit(0.0)).otherwise(n * 1_000_000 / dur).alias("flow_packets_s"),
         *[F.col(f"{name}_n").cast("int").alias(f"{name}_flag_count") for name in FLAG_BITS],
+        *extra,
     )
 
 
@@ -191,6 +193,26 @@ def stitched_features(assigned: DataFrame, gap_s: int = GAP_SECONDS) -> DataFram
     return _features(merged, "file", "start", "last_ts", std)
 
 
+def live_records(assigned: DataFrame) -> DataFrame:
+    """Per-file flows with every feature the live extractor publishes.
+
+    Adds what the flow record lacks: the largest forward payload, the mean
+    inter-arrival time (duration over the gaps between packets), the down/up
+    packet ratio (0 without forward packets) and the connection time (the
+    duration).
+    """
+    seg = segments(assigned)
+    dur = F.unix_micros("last_ts") - F.unix_micros("flow_start")
+    n_bwd = F.col("n") - F.col("n_fwd")
+    extra = [
+        F.coalesce(F.col("fwd_max"), F.lit(0)).cast("double").alias("fwd_packet_length_max"),
+        F.when(F.col("n") > 1, dur / (F.col("n") - 1)).otherwise(F.lit(0.0)).alias("flow_iat_mean"),
+        F.when(F.col("n_fwd") > 0, n_bwd / F.col("n_fwd")).otherwise(F.lit(0.0)).alias("down_up_ratio"),
+        dur.alias("total_tcp_flow_time"),
+    ]
+    return _features(seg, "source_file", "flow_start", "last_ts", F.coalesce(F.col("sd"), F.lit(0.0)), extra)
+
+
 def traffic_volume(pk: DataFrame) -> DataFrame:
     """Packets, bytes, distinct sources and time range per file and protocol."""
     return (
