@@ -133,7 +133,7 @@ def live_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     from flowscope.sources.tables import read_table
 
     dec = ms.decode(read_table(spark, base_dir, "flow_messages"), with_label=True)
-    scored = tr.score(dec.withColumn("actual", attack_family("label")), forest_bundle(spark, base_dir))
+    scored = tr.score(dec.withColumn("actual", attack_family("message_label")), forest_bundle(spark, base_dir))
     return (
         scored.filter(F.col("actual") != tx.UNMAPPED)
         .groupBy("actual", "predicted_class").agg(F.count(F.lit(1)).alias("flows"))
