@@ -8,8 +8,12 @@ read the parent folder; the ``batch`` partition column is dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowscope.session import work_dir
+
 
 def batch_folder(path: str, batch_id: int | str) -> str:
     tag = f"{batch_id:012d}" if isinstance(batch_id, int) else batch_id
@@ -30,3 +34,17 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
             raise
         return spark.createDataFrame([], schema)
     return df.drop("batch")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows once to the shared work folder and read them back.
+
+    Later steps start from the files, so losing an executor does not repeat the
+    work before them, and several steps can read the rows without computing
+    them again. Each call has a folder of its own below the session's work
+    folder, which its owner clears as a whole.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
