@@ -15,18 +15,22 @@ their windows may be equal and others not, so the caller extends those alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.arrays import Rolling, runs
+from flowscope.llm.arrays import Rolling, mix, runs
 
-# settled: the span occurs in a document with a smaller id.
-ROWS = "anchor long, context int, doc_id long, start int, stop int, settled boolean"
-_SCHEMA = pa.schema([("anchor", pa.int64()), ("context", pa.int32()), ("doc_id", pa.int64()),
-                     ("start", pa.int32()), ("stop", pa.int32()), ("settled", pa.bool_())])
+# What is shuffled for a context. ``place`` holds 32 bits that identify the context
+# (25 of a hash, 7 for its length beyond one window) above its start in the document.
+# The fields and their order keep the rows small when compressed. ``stop`` is 0 until
+# the span is settled, which means that it occurs in a document with a smaller id.
+ROWS = "place long, anchor long, doc_id long, stop int"
+# What settling returns.
+SPANS = "anchor long, doc_id long, start int, stop int, settled boolean"
 
 
 def contexts(values: np.ndarray, offsets: np.ndarray, window: int, seed: int):
@@ -39,7 +43,7 @@ def contexts(values: np.ndarray, offsets: np.ndarray, window: int, seed: int):
     n = len(values) - window + 1
     if n <= 0 or not (sizes >= window).any():
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     rolling = Rolling(values)
     seeds = rolling.every(seed)
     low = (seeds & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(seeds), dtype=np.uint64)
@@ -57,7 +61,7 @@ def contexts(values: np.ndarray, offsets: np.ndarray, window: int, seed: int):
     start, stop = whole[first], whole[last] + window
     context = rolling.of(start, stop) ^ (anchor[first] - start).astype(np.uint64)
     begin = offsets[doc[first]]
-    return seeds[anchor[first]], context, doc[first], start - begin, stop - begin, anchor[first] - begin
+    return seeds[anchor[first]], context, doc[first], start - begin, stop - begin
 
 
 def merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray):
@@ -77,44 +81,51 @@ def merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray):
     return doc[first], start[first], (far - shift)[np.append(first[1:], len(doc)) - 1]
 
 
-def batch_of(anchor, context, doc, start, stop, settled: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([
-        pa.array(anchor.astype(np.uint64).view(np.int64)), pa.array(context.astype(np.uint32).view(np.int32)),
-        pa.array(doc.astype(np.int64)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-        pa.array(np.full(len(doc), settled))], schema=_SCHEMA)
+def _rows(place, anchor, doc, stop) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(place.astype(np.int64)), pa.array(anchor.astype(np.uint64).view(np.int64)),
+         pa.array(doc.astype(np.int64)), pa.array(stop.astype(np.int32))], ["place", "anchor", "doc_id", "stop"])
 
 
-def fold(anchor, context, doc, start, stop) -> Iterator[pa.RecordBatch]:
+def fold(anchor, context, doc, start, stop, window: int) -> Iterator[pa.RecordBatch]:
     """Settle what repeats among these rows, and pass on one document of each context.
 
     This bounds what a passage that very many documents share sends to one task.
     """
-    context = context & np.uint64(0xFFFFFFFF)
+    context = ((context & np.uint64((1 << 25) - 1)).astype(np.int64) << 7) | (stop - start - window)
     order = np.lexsort((doc, context, anchor))
     anchor, context, doc, start, stop = (x[order] for x in (anchor, context, doc, start, stop))
     first = np.flatnonzero(runs(anchor, context))
     later = doc > np.repeat(doc[first], np.diff(np.append(first, len(doc))))
     if later.any():
         d, a, b = merged(doc[later], start[later], stop[later])
-        spread = d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + a.astype(np.uint64)
-        yield batch_of(spread, np.zeros(len(d), np.uint64), d, a, b, True)
+        yield _rows(a, mix(d.astype(np.uint64) + a.astype(np.uint64)), d, b)
     keep = ~later
-    yield batch_of(anchor[keep], context[keep], doc[keep], start[keep], stop[keep], False)
+    place = (context[keep].astype(np.uint64) << np.uint64(32)).view(np.int64) | start[keep]
+    yield _rows(place, anchor[keep], doc[keep], np.zeros(keep.sum()))
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def span_rows(anchor, doc, start, stop, settled: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+         pa.array(np.full(len(doc), settled))], ["anchor", "doc_id", "start", "stop", "settled"])
+
+
+def _settle(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Settle sorted rows; keeps one document's rows of one context at most."""
     last = None  # anchor, context, smallest document, and whether the anchor is open
-    held = [np.zeros(0, np.int64)] * 5
+    held = [np.zeros(0, np.int64)] * 4
     for batch in batches:
-        rows = [np.asarray(batch.column(i)) for i in range(5)]
-        known = np.asarray(batch.column(5).to_numpy(zero_copy_only=False))
+        place, anchor, doc, stop = (np.asarray(c) for c in batch.columns)
+        context, start = place >> 32, place & 0xFFFFFFFF
+        known = stop > 0
         if known.any():
-            yield batch.filter(pa.array(known))
-            rows = [x[~known] for x in rows]
-        if not len(rows[0]):
+            yield span_rows(anchor[known], doc[known], start[known], stop[known], True)
+            anchor, context, doc, start = (x[~known] for x in (anchor, context, doc, start))
+        if not len(anchor):
             continue
-        anchor, context, doc, start, stop = rows
+        stop = start + window + (context & 127)
+        rows = [anchor, doc, start, stop]
         group, key = runs(anchor), runs(anchor, context)
         begin = np.flatnonzero(key)
         least = np.repeat(doc[begin], np.diff(np.append(begin, len(doc))))
@@ -123,45 +134,35 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least[:begin[1] if len(begin) > 1 else None] = last[2]
         later = doc > least
         borders = np.flatnonzero(group)
-        sizes = np.diff(np.append(borders, len(doc)))
         is_open = np.add.reduceat(key.astype(np.int64), borders) > 1
         if goes_on:
             is_open[0] |= last[3] or last[1] != context[0]
             if is_open[0] and len(held[0]):
-                yield _open(held)
+                yield span_rows(*held, False)
                 held = [x[:0] for x in held]
-        else:
-            held = [x[:0] for x in held]
         if later.any():
             d, a, b = merged(doc[later], start[later], stop[later])
-            yield batch_of(anchor[:1].repeat(len(d)), np.zeros(len(d)), d, a, b, True)
-        keep = ~later & np.repeat(is_open, sizes)
+            yield span_rows(np.zeros(len(d), np.int64), d, a, b, True)
+        keep = ~later & np.repeat(is_open, np.diff(np.append(borders, len(doc))))
         if keep.any():
-            yield _open([x[keep] for x in rows])
-        if not is_open[-1]:
-            tail = np.arange(len(doc)) >= borders[-1]
-            tail &= ~later
-            old = held if len(borders) == 1 else [x[:0] for x in held]
-            held = [np.concatenate([h, x[tail]]) for h, x in zip(old, rows)]
-        else:
+            yield span_rows(*(x[keep] for x in rows), False)
+        if not (goes_on and len(borders) == 1):
             held = [x[:0] for x in held]
+        if not is_open[-1]:
+            tail = ~later
+            tail[:borders[-1]] = False
+            held = [np.concatenate([h, x[tail]]) for h, x in zip(held, rows)]
         last = (anchor[-1], context[-1], least[-1], bool(is_open[-1]))
 
 
-def _open(rows: list[np.ndarray]) -> pa.RecordBatch:
-    anchor, context, doc, start, stop = rows
-    return batch_of(anchor.astype(np.int64).view(np.uint64), context.astype(np.int32).view(np.uint32),
-                    doc, start, stop, False)
-
-
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, window: int) -> DataFrame:
     """Bring equal anchors together and settle equal contexts.
 
-    Returns settled spans, and unsettled rows for anchors with several contexts.
+    Returns settled spans, and unsettled ones for anchors with several contexts.
     One shuffle and an external sort; tasks read their rows as a stream.
     """
-    return (rows.repartition("anchor").sortWithinPartitions("anchor", "context", "doc_id")
-            .mapInArrow(_settle, ROWS))
+    return (rows.repartition("anchor").sortWithinPartitions("anchor", F.shiftright("place", 32), "doc_id")
+            .mapInArrow(partial(_settle, window=window), SPANS))
 
 
 def spans_by_document(rows: DataFrame, *more: str) -> DataFrame:

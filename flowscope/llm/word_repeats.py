@@ -28,10 +28,10 @@ def _half_length(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         found = []
         for part in slices(batch, "text"):
             words = Words(part.column("text"))
-            anchor, context, doc, start, stop, _ = contexts(words.hash, words.offsets, window, (window + 1) // 2)
+            anchor, context, doc, start, stop = contexts(words.hash, words.offsets, window, (window + 1) // 2)
             found.append((anchor, context, np.asarray(part.column("doc_id"))[doc], start, stop))
         if found:
-            yield from fold(*(np.concatenate(x) for x in zip(*found)))
+            yield from fold(*(np.concatenate(x) for x in zip(*found)), window)
 
 
 def _full_length(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -51,7 +51,7 @@ def _full_length(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
             at = words.offsets[doc] + place
             found.append((whole[at], check[at], np.asarray(part.column("doc_id"))[doc], place, place + window))
         if found:
-            yield from fold(*(np.concatenate(x) for x in zip(*found)))
+            yield from fold(*(np.concatenate(x) for x in zip(*found)), window)
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +87,10 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id is not null")
-    level = settle(named.mapInArrow(partial(_half_length, window=window), ROWS))
-    level = stored(level.drop("anchor", "context"), "word-repeats")
+    level = settle(named.mapInArrow(partial(_half_length, window=window), ROWS), window)
+    level = stored(level.drop("anchor"), "word-repeats")
     still_open = spans_by_document(level.filter("not settled"))
-    last = settle(named.join(still_open, "doc_id").mapInArrow(partial(_full_length, window=window), ROWS))
+    last = settle(named.join(still_open, "doc_id").mapInArrow(partial(_full_length, window=window), ROWS), window)
     settled = level.select("doc_id", "start", "stop", "settled").unionByName(
         last.select("doc_id", "start", "stop", "settled")).filter("settled")
     judged = named.join(spans_by_document(settled), "doc_id", "left")

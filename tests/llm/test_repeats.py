@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
+from flowscope.llm.byte_repeats import Suffixes, remove_repeated_bytes, repeated_bytes_removed
 from flowscope.llm.word_repeats import remove_repeated_words, repeated_words_removed
 
 
@@ -63,3 +65,37 @@ def test_words_of_stored_documents(spark, data_dir):
     want = {(i, n, n - len(left), hashlib.sha256(b" ".join(left)).hexdigest())
             for i, n, left in removed_by_brute_force(texts, 13)}
     assert {tuple(r) for r in repeated_words_removed(spark, folder).collect()} == want
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_bytes_match_brute_force(spark, seed):
+    texts = list(enumerate(invented_documents(seed, 80)))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, stretch string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in remove_repeated_bytes(docs.repartition(5)).collect()}
+    for i, n, left in removed_by_brute_force([(i, (t or "").encode()) for i, t in texts], 50):
+        assert got[i] == (n, n - len(left), bytes(left)), i
+
+
+def test_suffixes_sort_like_strings():
+    rng = np.random.default_rng(1)
+    data = np.frombuffer(bytes(rng.integers(97, 99, 3000).astype(np.uint8)) + b"ab" * 200, np.uint8)
+    at, group = np.arange(len(data) - 50), np.zeros(len(data) - 50, np.int64)
+    order = Suffixes(data, 50).sort(at, group)
+    assert list(order) == sorted(at, key=lambda p: (bytes(data[p:p + 50]), p))
+
+
+def test_byte_rows_without_id_and_empty(spark):
+    text = "x1 y2 z3 " * 9
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text), (2, text), (3, None)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in remove_repeated_bytes(docs).collect())
+    assert got == [(0, 0, 0), (1, 0, 0), (2, 81, 1), (2, 81, 1), (3, 0, 0)]
+    assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_bytes_of_stored_documents(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    texts = [(r.doc_id, (r.text or "").encode()) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
+    want = {(i, n, n - len(left), hashlib.sha256(bytes(left)).hexdigest())
+            for i, n, left in removed_by_brute_force(texts, 50)}
+    got = repeated_bytes_removed(spark, folder).drop("n_spans").collect()
+    assert {tuple(r) for r in got} == want
