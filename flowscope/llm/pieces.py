@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowscope.llm.arrays import BYTE_VALUES, Rolling, slices, text_buffers
 from flowscope.sources.tables import read_table
@@ -30,7 +29,7 @@ SPACE = "▁".encode()
 # Score of a single byte that no piece covers; far below any piece.
 BYTE_SCORE = -30.0
 # Bytes of the score table of one step.
-TABLE_CELLS = 1 << 22
+TABLE_CELLS = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -158,7 +157,7 @@ def ragged(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
     automaton = PieceAutomaton(vocabulary.value)
     for batch in batches:
-        for part in slices(batch, "text", 4 << 20):
+        for part in slices(batch, "text"):
             data, offsets = text_buffers(part.column("text"))
             # As is usual for these vocabularies, a text begins with one more space.
             filled = np.diff(offsets) > 0
@@ -176,9 +175,10 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Record
             begins = np.cumsum(counts) - counts
             tokens = ids[ragged(begins[same], counts[same])]
             ends = np.append(0, np.cumsum(counts[same]))[np.searchsorted(start, offsets)]
+            packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(tokens.astype("<i4"))])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))],
-                ["doc_id", "tokens"])
+                [part.column("doc_id"), pa.array(np.diff(ends), pa.int64()), packed], ["doc_id", "n_tokens", "tokens"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
@@ -188,9 +188,8 @@ def _decode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Record
     size = np.array([len(p) for p in pieces])
     begin, table = np.cumsum(size) - size, np.frombuffer(b"".join(pieces), np.uint8)
     for batch in batches:
-        tokens = batch.column("tokens")
-        count = np.asarray(tokens.value_lengths().fill_null(0))
-        ids = np.asarray(tokens.flatten())
+        ids, offsets = text_buffers(batch.column("tokens"))
+        ids, count = np.frombuffer(ids.tobytes(), "<i4"), np.diff(offsets) // 4
         data = table[ragged(begin[ids], size[ids])].tobytes()
         ends = np.append(0, np.cumsum(size[ids]))[np.append(0, np.cumsum(count))].tolist()
         texts = [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
@@ -200,18 +199,20 @@ def _decode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Record
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """Encode ``text`` into the pieces of the model file at path ``model``.
 
-    Needs ``doc_id`` and ``text``; returns ``doc_id`` and ``tokens``. Null and
-    empty texts have no tokens. Texts are not normalised: every character comes
-    back from :func:`decode_tokens`. The driver reads the file.
+    Needs ``doc_id`` and ``text``; returns ``doc_id``, ``n_tokens`` and ``tokens``,
+    the ids as 32-bit little-endian integers in a row, which is smaller and much
+    faster to store than an array. Null and empty texts have no tokens. Texts are
+    not normalised: every character comes back from :func:`decode_tokens`. The
+    driver reads the file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_encode, vocabulary=shared), f"doc_id {id_type}, tokens array<int>")
+        partial(_encode, vocabulary=shared), f"doc_id {id_type}, n_tokens long, tokens binary")
 
 
 def decode_tokens(encoded: DataFrame, model: str) -> DataFrame:
-    """Turn ``tokens`` back into ``text``; null and empty lists give an empty text."""
+    """Turn ``tokens`` back into ``text``; null and empty values give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model))
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "tokens").mapInArrow(
@@ -225,5 +226,4 @@ def default_model() -> str:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document."""
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), default_model())
-    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
+    return encode_texts(read_table(spark, sf_dir, "documents"), default_model())

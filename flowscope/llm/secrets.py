@@ -204,7 +204,8 @@ def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     found = find_secrets(read_table(spark, sf_dir, "documents"))
     base = F.filter("findings", lambda f: f.kind.isin("assign", "access", "hex"))
-    counts = [F.size(F.filter("findings", lambda f, k=k: f.kind == k)).cast("long").alias(f"n_{k}")
+    kinds = F.transform("findings", lambda f: f.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
               for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(_digest(base), 256).alias("base_sha256"),
                         _digest(F.col("findings")).alias("spans"))
