@@ -55,7 +55,8 @@ def read_vocabulary(path: str) -> Vocabulary:
         raise ValueError(f"{path} lacks byte pieces, so some texts could not be encoded")
     used = [s for p, s in zip(pieces, scores) if p]
     if all(s == int(s) for s in used):
-        scores = [-float(np.log(10 + max(used) - s)) for s in scores]
+        top = max(used)
+        scores = [-float(np.log(10 + max(top - s, 0))) for s in scores]
     return Vocabulary(pieces, scores, byte_ids)
 
 

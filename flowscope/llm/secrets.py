@@ -68,7 +68,7 @@ def _any_of(parts):
 
 
 def _trigrams(texts: set[bytes]):
-    return _any_of(_all_of(t[i:i + 3] for i in range(len(t) - 2)) for t in texts)
+    return _any_of(_all_of(t[i:i + 3] for i in range(len(t) - 2)) for t in sorted(texts))
 
 
 def _sequence(items) -> tuple[set[bytes] | None, object]:
