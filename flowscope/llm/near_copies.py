@@ -2,14 +2,15 @@
 
 Each document is the set of its shingles, runs of a few words. Equal sets are
 joined first, by digest. Of each distinct set, MinHash samples are taken. Groups
-of samples (bands) bring documents together that may be similar. The samples are
-also folded into an odd sketch, a bitmap that keeps the parity of how many
-samples fell on each bit: the bits in which two sketches differ tell how many
-samples differ, which drops unlikely pairs before their full sets are compared.
-
-A band's documents are not all paired. They are compared with the smallest one
-first, then with some of the others, then with the rest, each time only where no
-link has joined the two already. So no link that would join two groups is lost.
+of samples (bands) bring documents together that may be similar. More samples,
+the smallest shingle of each part of the hash range, are folded into an odd
+sketch, a bitmap that keeps the parity of how many samples fell on each bit: the
+bits in which two sketches differ tell how many samples differ, which drops
+unlikely pairs before their full sets are compared.
+
+A band's documents are paired with the smallest one first. Where links have not
+joined all of a band, tasks compare the sketches of its separate groups, and only
+likely pairs leave the task. So no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -22,17 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm.arrays import Rolling, Words, mix, runs, slices
+from flowscope.llm.arrays import Rolling, Words, mix, runs, slices, text_buffers
 from flowscope.llm.components import components
 from flowscope.sources.tables import read_table
 from flowscope.storage import stored
 
 BANDS, ROWS = 20, 4
 SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 8  # 64 bits each
+# A sketch has 2**13 bits, and as many parts of the hash range give it one sample each.
+_BITS = 13
 _FACTORS = mix(np.arange(1000, 1000 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 
-SKETCHES = "doc_id long, size long, digest long, check long, bands array<long>, sketch array<long>"
+SKETCHES = "doc_id long, size long, digest long, check long, bands array<long>"
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,29 +66,61 @@ def _sketch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 continue
             begin = offsets[filled]
             samples = np.stack([np.minimum.reduceat(hashes * f, begin) for f in _FACTORS], 1)
-            numbers = np.arange(SAMPLES, dtype=np.uint64)
             bands = samples.reshape(-1, BANDS, ROWS)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
             for i in range(ROWS):
                 keys = mix(keys + bands[:, :, i])
-            bits = mix(samples + mix(numbers)) >> np.uint64(55)
-            sketch = np.zeros((len(filled), SKETCH_WORDS), np.uint64)
-            np.bitwise_xor.at(sketch, (np.arange(len(filled))[:, None], (bits >> np.uint64(6)).astype(int)),
-                              np.uint64(1) << (bits & np.uint64(63)))
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.asarray(part.column("doc_id"))[filled]), pa.array(np.diff(offsets)[filled]),
                 pa.array(np.add.reduceat(mix(hashes), begin).view(np.int64)),
-                pa.array(np.add.reduceat(mix(hashes + np.uint64(1)), begin).view(np.int64)), _lists(keys), _lists(sketch)],
-                ["doc_id", "size", "digest", "check", "bands", "sketch"])
+                pa.array(np.add.reduceat(mix(hashes + np.uint64(1)), begin).view(np.int64)), _lists(keys)],
+                ["doc_id", "size", "digest", "check", "bands"])
+
+
+def odd_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One bitmap for each set of sorted hashes: a bit is 1 where an odd number of samples fell."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    sample = runs(owner, hashes >> np.uint64(64 - _BITS))
+    bits = mix(hashes[sample]) >> np.uint64(64 - _BITS)
+    sketches = np.zeros((len(offsets) - 1, 2 ** _BITS // 64), np.uint64)
+    np.bitwise_xor.at(sketches, (owner[sample], (bits >> np.uint64(6)).astype(int)), np.uint64(1) << (bits & np.uint64(63)))
+    return sketches
+
+
+def most_flips(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Bits in which the sketches of similar sets of ``sizes`` shingles together differ at most.
+
+    Similar sets differ in few shingles. Each changes one sample, or two where it
+    hides another shingle of its part; five deviations are allowed for that.
+    """
+    apart = sizes * (100 - percent) / (100 + percent)
+    hidden = np.minimum(sizes / 2 / 2 ** _BITS, 1)
+    return apart * (1 + hidden) + 5 * np.sqrt(apart * hidden) + 1
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             hashes, offsets = shingle_sets(part.column("text"), length)
-            packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [
-                None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(hashes))])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], ["doc_id", "shingles"])
+            packed = [pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                None, pa.py_buffer((8 * borders).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+                for values, borders in ((hashes, offsets), (odd_sketches(hashes, offsets), np.arange(len(offsets)) * (2 ** _BITS // 64)))]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), *packed],
+                ["doc_id", "size", "shingles", "sketch"])
+
+
+def _bitmaps(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(text_buffers(column)[0].tobytes(), np.uint64).reshape(len(column), -1)
+
+
+def _likely(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches are close enough."""
+    for batch in batches:
+        if batch.num_rows:
+            differ = np.bitwise_count(_bitmaps(batch.column("a_sketch")) ^ _bitmaps(batch.column("b_sketch"))).sum(1, dtype=np.int64)
+            sizes = np.asarray(batch.column("a_size")) + np.asarray(batch.column("b_size"))
+            yield batch.select(["a", "b"]).filter(pa.array(differ <= most_flips(sizes, percent)))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -99,10 +133,38 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def most_flips(percent: int) -> int:
-    """Sketch bits in which a pair of the asked similarity differs at most (six deviations)."""
-    apart = 1 - percent / 100
-    return 2 * int(SAMPLES * apart + 6 * (SAMPLES * apart * (1 - apart)) ** 0.5 + 1)
+def _compare(batches: Iterator[pa.RecordBatch], percent: int, share: int) -> Iterator[pa.RecordBatch]:
+    """Likely pairs between the separate groups of each band; rows come sorted by band.
+
+    Of each band, one document in ``share`` is compared with all others.
+    """
+    held = None
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        band, doc, root, size = (table.column(i).to_numpy() for i in range(4))
+        sketch = _bitmaps(table.column(4).combine_chunks())
+        chosen = mix(doc.astype(np.uint64)) % np.uint64(share) == 0
+        borders = np.append(np.flatnonzero(runs(band)), len(band))
+        for begin, end in zip(borders, borders[1:]):
+            for i in begin + np.flatnonzero(chosen[begin:end]):
+                other = np.arange(begin, end)
+                other = other[(root[other] != root[i]) & ((other > i) | ~chosen[other])]
+                differ = np.bitwise_count(sketch[other] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                found = doc[other[differ <= most_flips(size[other] + size[i], percent)]]
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(found, doc[i])), pa.array(np.maximum(found, doc[i]))], ["a", "b"])
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        band = held.column(0).to_numpy()
+        cut = int(np.searchsorted(band, band[-1])) if len(band) else 0
+        if cut:
+            yield from pairs(held.slice(0, cut))
+            held = held.slice(cut)
+    if held is not None and held.num_rows:
+        yield from pairs(held)
 
 
 def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -128,31 +190,26 @@ def near_copy_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     banded = stored(banded.join(shared.drop("last"), "band"), "bands")
     wanted = banded.select("doc_id").distinct()
     sets = stored(named.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(partial(_full_sets, length=length), "doc_id long, shingles binary"), "shingles")
-    small = stored(distinct.join(wanted, "doc_id", "left_semi").select("doc_id", "sketch"), "odd-sketches")
+                  .mapInArrow(partial(_full_sets, length=length), "doc_id long, size long, shingles binary, sketch binary"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(small.toDF(side, f"{side}_sketch"), side)
-        flips = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, n: total + n)
-        pairs = pairs.filter(flips <= most_flips(percent)).select("a", "b")
-        for side in "ab":
-            pairs = pairs.join(sets.toDF(side, f"{side}_set"), side)
-        return pairs.select("a", "b", "a_set", "b_set").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+        return stored(pairs.select("a", "b", "a_set", "b_set").mapInArrow(
+            partial(_confirm, percent=percent), "a long, b long"), "links")
 
     pairs = banded.filter("doc_id > centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(confirmed(pairs), "links")
+    for side in "ab":
+        pairs = pairs.join(sets.select("doc_id", "size", "sketch").toDF(side, f"{side}_size", f"{side}_sketch"), side)
+    links = confirmed(pairs.mapInArrow(partial(_likely, percent=percent), "a long, b long"))
     roots = components(links)
-    for share in (16, 1):  # one document in 16 of each band, then all
+    for share in (16, 1):  # a few documents join most of what is left, so that few pairs remain
         rooted = banded.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
         split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        rooted = stored(rooted.join(split.select("band"), "band"), "split-bands")
-        chosen = rooted.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-        pairs = chosen.toDF("band", "x", "x_root").join(rooted.toDF("band", "y", "y_root"), "band").filter(
-            "x_root <> y_root").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        more = stored(confirmed(pairs), "links")
+        apart = rooted.join(split.select("band"), "band").join(sets, "doc_id").select("band", "doc_id", "root", "size", "sketch")
+        more = confirmed(apart.repartition("band").sortWithinPartitions("band").mapInArrow(
+            partial(_compare, percent=percent, share=share), "a long, b long").distinct())
         if not more.isEmpty():
             links = links.union(more)
             roots = components(links)
