@@ -1,27 +1,19 @@
-"""Collapsing re-published live messages, with state bounded by publish time.
+"""Collapsing re-published live messages, however far apart the copies are.
 
-Messages with identical value bytes are copies. Each distinct value keeps a
-small state (first offset, copy count, last offset) in the state store,
-updated as copies arrive and evicted once the watermark on publish time
-passes its last copy by ``delay``; the state store (RocksDB when configured)
-keeps it on disk, not in the driver. Each micro-batch emits the updated rows
-of the values it touched, and readers take the latest row per value.
+Messages with identical value bytes are copies. Each micro-batch writes what it
+saw of each distinct value (first offset, copies, last offset) to a folder of its
+own, which a replay overwrites. Reading merges these partial rows, so arrival
+order, batch boundaries and late copies change nothing, and no state is held.
 NULL values are never copies: each one is its own group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowscope.operators import messages as ms
-
-OUTPUT_SCHEMA = "value_key string, msg_offset bigint, source_file string, copies bigint, last_offset bigint"
-STATE_SCHEMA = "first bigint, copies bigint, last bigint, source_file string, last_ts_ms bigint"
+from flowscope.storage import read_batches
 
 
 def _key_columns(df: DataFrame) -> DataFrame:
@@ -31,44 +23,18 @@ def _key_columns(df: DataFrame) -> DataFrame:
     parsed = ms.parse(df)
     return parsed.select(
         key.alias("value_key"), "msg_offset", ms.source_file_of(F.col("_m")).alias("source_file"),
-        (F.unix_millis("msg_ts")).alias("ts_ms"), "msg_ts",
     )
 
 
-def _make_update(delay_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            first, copies, last, source, last_ts = state.get
-        else:
-            first, copies, last, source, last_ts = None, 0, None, None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lo = int(pdf["msg_offset"].min())
-            hi = int(pdf["msg_offset"].max())
-            if first is None or lo < first:
-                first = lo
-                src = pdf.loc[pdf["msg_offset"] == lo, "source_file"].iloc[0]
-                source = None if pd.isna(src) else str(src)
-            last = hi if last is None else max(last, hi)
-            copies += len(pdf)
-            ts = int(pdf["ts_ms"].max())
-            last_ts = ts if last_ts is None else max(last_ts, ts)
-        state.update((first, copies, last, source, last_ts))
-        state.setTimeoutTimestamp(last_ts + delay_ms)
-        yield pd.DataFrame({
-            "value_key": [key[0]], "msg_offset": [first], "source_file": [source],
-            "copies": [copies], "last_offset": [last],
-        })
-    return update
+def copies_in_batch(messages: DataFrame) -> DataFrame:
+    """What one batch of messages holds of each distinct value."""
+    return _key_columns(messages).groupBy("value_key").agg(
+        F.min(F.struct("msg_offset", "source_file")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.max("msg_offset").alias("last_offset"))
 
 
-def dedupe_stream(messages: DataFrame, delay: str = "7 days", delay_ms: int = 7 * 24 * 3600 * 1000) -> DataFrame:
-    """Updated copy counts per distinct value (output mode ``update``)."""
-    keyed = _key_columns(messages).withWatermark("msg_ts", delay)
-    return keyed.groupBy("value_key").applyInPandasWithState(
-        _make_update(delay_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+def merged_copies(spark: SparkSession, path: str) -> DataFrame:
+    """One row per distinct value over all batches written so far."""
+    return read_batches(spark, path).groupBy("value_key").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("last_offset").alias("last_offset"),
+    ).select("first.msg_offset", "first.source_file", "copies", "last_offset")
