@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
     Jobs keep stream checkpoints, saved models and intermediate tables in the
     shared folder the cluster names in ``spark.checkpoint.dir``. Only when the
-    session has none (a local run) is a fresh scratch folder created and set.
+    session has none (a local run) is a fresh scratch folder created and set. On
+    a cluster that is an error, since executors would not see such a folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowscope-"))
         base = spark.sparkContext.getCheckpointDir()
     base = base.rstrip("/")
