@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from flowscope.llm.quality import BLOCK, WIDTH, blocks_of, fit_network, score_quality, score_texts, scored_documents
 from flowscope.llm.arrays import text_buffers
