@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from flowscope.functions import taxonomy as tx
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_INFINITY = r"^[+-]?(inf|infinity)$"
+# Numbers as the flow extractor writes them: decimal, exponent, infinite or NaN.
+_NUMBER = r"(?i)^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?|nan)$"
 
 # Largest magnitude for which a double still holds every whole number exactly.
 _EXACT_WHOLE = 9.0e15
@@ -30,39 +29,22 @@ def parse_number(col: Column | str) -> Column:
 
     Decimal or exponent notation after trimming spaces; ``inf`` or
     ``infinity`` with an optional sign (any case) is infinite; ``nan`` is NaN;
-    any other text, or NULL, gives NULL. A value wrapped in double quotes (how a
-    bare JSON ``Infinity`` token comes out of a string map) is unwrapped first.
+    any other text, or NULL, gives NULL.
     """
-    text = F.trim(F.regexp_replace(F.trim(_c(col).cast("string")), r'^"(.*)"$', "$1"))
-    low = F.lower(text)
-    return (
-        F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-        .when(low.rlike(_INFINITY), F.when(low.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .when(low == "nan", F.lit(float("nan")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    text = F.trim(_c(col).cast("string"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_whole(col: Column | str, dtype: str = "int") -> Column:
     """Parse text or a number as a whole number of ``dtype``; NULL unless whole.
 
-    Integer text is cast directly (no precision loss for large values); other
-    numeric text such as ``80.0`` goes through a double and must be whole and
-    finite. Values out of the type's range give NULL.
+    Other notations of a whole number, such as ``80.0`` or ``8e1``, count too and
+    keep every digit. Values out of the type's range give NULL.
     """
-    text = F.trim(F.regexp_replace(F.trim(_c(col).cast("string")), r'^"(.*)"$', "$1"))
-    as_double = parse_number(text)
-    whole = (
-        as_double.isNotNull()
-        & ~F.isnan(as_double)
-        & (F.abs(as_double) < F.lit(_EXACT_WHOLE))
-        & (as_double == F.floor(as_double))
-    )
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast(dtype))
-        .when(whole, as_double.cast("long").try_cast(dtype))
-        .otherwise(F.lit(None).cast(dtype))
-    )
+    text = F.trim(_c(col).cast("string"))
+    exact = text.try_cast("decimal(38,18)")
+    return F.when(text.rlike(_NUMBER), F.coalesce(
+        text.try_cast(dtype), F.when(exact % 1 == 0, exact.try_cast(dtype))))
 
 
 def is_infinite(col: Column | str) -> Column:

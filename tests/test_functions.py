@@ -16,17 +16,20 @@ def _one(spark, expr, values, dtype="string"):
 
 def test_parse_number(spark):
     got = _one(spark, parse_number, ["12", " 1250.5 ", "1e3", "-2.5E-1", ".5", "Infinity", "-inf", "INF",
-                                     "+infinity", "NaN", "nan", "n/a", "", None, "1d", "0x10", "1,5"])
+                                     "+infinity", "NaN", "nan", "n/a", "", None, "1d", "0x10", "1,5", '"12"'])
     assert got[:5] == [12.0, 1250.5, 1000.0, -0.25, 0.5]
     assert got[5] == math.inf and got[6] == -math.inf and got[7] == math.inf and got[8] == math.inf
     assert math.isnan(got[9]) and math.isnan(got[10])
-    assert got[11:] == [None] * 6
+    assert got[11:] == [None] * 7
 
 
 def test_parse_whole(spark):
     got = _one(spark, lambda c: parse_whole(c, "int"), ["80", "80.0", " 443 ", "80.5", "Infinity", "x", None,
                                                         "99999999999"])
     assert got == [80, 80, 443, None, None, None, None, None]
+    got = _one(spark, lambda c: parse_whole(c, "bigint"), [
+        "9007199254740993.0", "9.007199254740993e15", "9223372036854775807", "9223372036854775808", "8e1", "-3.", "1d"])
+    assert got == [9007199254740993, 9007199254740993, 9223372036854775807, None, 80, -3, None]
 
 
 def test_attack_family_is_exact(spark):
