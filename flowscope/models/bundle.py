@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from flowscope.session import path_exists
 
 
 class BundleMismatch(ValueError):
@@ -65,9 +67,12 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema("names array<string>").json(f"{path}/labels").first()
-        PipelineModel.load(f"{path}/model")
-        return True
-    except Exception:
-        return False
+    """Whether a bundle was saved in full: the label list is written last."""
+    return path_exists(spark, f"{path}/labels/_SUCCESS")
+
+
+def contents(spark: SparkSession, bundle: Bundle) -> DataFrame:
+    """Class labels and features of a bundle by the index the model uses."""
+    rows = [(kind, position, name) for kind, names in (("label", bundle.labels), ("feature", bundle.features))
+            for position, name in enumerate(names)]
+    return spark.createDataFrame(rows, "kind string, position int, name string")

@@ -67,6 +67,11 @@ def capture_status(decoded: DataFrame) -> DataFrame:
     )
 
 
+def failed_captures(status: DataFrame) -> DataFrame:
+    """The quarantine table's rows: each failed capture with its error."""
+    return status.filter(F.col("status") == "failed").select("path", "source_file", "error")
+
+
 def with_conversation(pk: DataFrame) -> DataFrame:
     a = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
     b = F.struct(F.col("dst_ip").alias("ip"), F.col("dst_port").alias("port"))

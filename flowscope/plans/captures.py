@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import flows as fl
-from flowscope.sources.tables import read_table
+from flowscope.plans.prepare import dataset_dir
+from flowscope.sources.tables import read_table, write_dataset
+from flowscope.storage import stored
 
 
 def candidate_captures(captures: DataFrame) -> DataFrame:
@@ -24,8 +26,15 @@ def decoded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Processed or failed per capture file, with its packet count and error."""
-    return fl.capture_status(decoded(spark, base_dir)).orderBy("path")
+    """Processed or failed per capture file; failed ones also go to a quarantine table with the error."""
+    per_file = stored(fl.capture_status(decoded(spark, base_dir)), "capture-status")
+    write_dataset(fl.failed_captures(per_file), failed_path(spark, base_dir))
+    return per_file.orderBy("path")
+
+
+def failed_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the quarantine table of these captures lies."""
+    return f"{dataset_dir(spark, base_dir, 'quarantine')}/captures"
 
 
 def packet_rows(spark: SparkSession, base_dir: str) -> DataFrame:

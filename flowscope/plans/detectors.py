@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowscope.functions import taxonomy as tx
 from flowscope.models import explain as ex
 from flowscope.models import train as tr
-from flowscope.models.bundle import Bundle, bundle_exists, load_bundle, save_bundle
+from flowscope.models.bundle import Bundle, bundle_exists, contents, load_bundle, save_bundle
 from flowscope.plans.prepare import dataset_dir
 from flowscope.plans.reports import keyed
 
@@ -51,6 +51,11 @@ def forest_bundle(spark: SparkSession, base_dir: str) -> Bundle:
     return load_bundle(spark, path)
 
 
+def saved_forest_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class labels and features of the saved forest, after checking that its parts agree."""
+    return contents(spark, forest_bundle(spark, base_dir))
+
+
 def fit_logistic(spark: SparkSession, base_dir: str, path: str | None = None) -> tuple[Bundle, DataFrame, DataFrame]:
     path = path or bundle_path(spark, base_dir, "logistic")
     train, test = _sides(spark, base_dir)

@@ -1,19 +1,15 @@
 """File-handling jobs: extract flows from new captures, publish new flow CSVs.
 
-Both jobs consult the processed-files ledger, handle only new files, and are
-safe to re-run after a stop: each run writes its outputs (flows, messages,
-quarantine rows, ledger rows) into a folder named after the set of files it
-handles, in overwrite mode, and moves files out of the incoming folder only
-after the ledger records them. A re-run after a crash therefore rewrites the
-same run folder instead of adding copies; files already in the ledger are
-never handled again. Only file names and per-file outcomes reach the driver
-(to name the run and move the files), never file contents or rows.
+Both jobs handle only files that the ledger does not list, and can be stopped
+anywhere. What a file gives (flows, messages, its error) goes to a folder of its
+own, which a repeated run overwrites, so nothing is written twice even when more
+files have arrived since. The ledger is written next. Last, every incoming file
+that the ledger lists is moved away, also those a stopped run left behind.
+Only file names reach the driver, one at a time, to rename the files.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +17,7 @@ from flowscope.functions import base_name
 from flowscope.operators import flow_csv as fc
 from flowscope.operators import flows as fl
 from flowscope.operators.ledger import ledger_rows
-from flowscope.session import move_file
+from flowscope.session import ensure_dir, move_file
 from flowscope.sources.files import read_captures, read_lines
 from flowscope.storage import batch_folder, read_batches
 
@@ -34,89 +30,93 @@ FLOW_CSV_SCHEMA = (
     "ack_flag_count int"
 )
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+MESSAGE_SCHEMA = "source_file string, line_no int, value string"
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return read_batches(spark, ledger, LEDGER_SCHEMA)
 
 
-def _run_id(names: list[str]) -> str:
-    return hashlib.sha1("\n".join(sorted(names)).encode()).hexdigest()[:16]
+def _by_file(rows: DataFrame, name: str):
+    """Writer that replaces the folder of each file that has rows, and no other."""
+    return (rows.withColumn("file", F.col(name)).repartition("file").write.partitionBy("file")
+            .mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+
+
+def _record(spark: SparkSession, outcomes: DataFrame, ledger: str) -> None:
+    """Add files with their status to the ledger."""
+    ledger_rows(outcomes).coalesce(1).write.mode("append").parquet(batch_folder(ledger, "files"))
+
+
+def _clear_incoming(spark: SparkSession, files: DataFrame, ledger: str, archive_dir: str, failed_dir: str) -> None:
+    """Move incoming files (path, file_name) that the ledger lists, by their latest status."""
+    latest = read_ledger(spark, ledger).groupBy("file_name").agg(F.max_by("status", "processed_at").alias("status"))
+    for row in files.join(latest, "file_name").select("path", "status").toLocalIterator():
+        move_file(spark, row["path"], failed_dir if row["status"] == "failed" else archive_dir)
 
 
 def extract_captures(spark: SparkSession, incoming: str, ledger: str, flows_out: str, quarantine_table: str,
                      quarantine_dir: str, archive_dir: str) -> DataFrame:
-    """Turn new captures in ``incoming`` into flow CSV files; return this run's flows.
+    """Turn new captures in ``incoming`` into flow CSV files; return all flows extracted so far.
 
     Captures whose base name is in the ledger are skipped. Failed captures
     add no flows; they get a quarantine row with the error and move to
     ``quarantine_dir``. Processed ones move to ``archive_dir``.
     """
     caps = read_captures(spark, incoming).filter(F.col("length") > 0).withColumn("file_name", base_name("path"))
-    done = read_ledger(spark, ledger).select("file_name")
-    new = caps.join(done, "file_name", "left_anti")
-    names = [r["file_name"] for r in new.select("file_name").collect()]
-    if not names:
-        return spark.createDataFrame([], FLOW_CSV_SCHEMA)
-    run = _run_id(names)
-    decoded = fl.decode_captures(new.select("path", "content")).persist()
-    try:
-        flows = fl.flow_features(fl.assign(fl.packets(decoded)))
-        (flows.write.mode("overwrite").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
-         .csv(batch_folder(flows_out, run)))
-        status = fl.capture_status(decoded).persist()
-        status.filter(F.col("status") == "failed").select("path", "source_file", "error") \
-            .write.mode("overwrite").parquet(batch_folder(quarantine_table, run))
-        ledger_rows(status.select(F.col("source_file").alias("file_name"), "status")) \
-            .write.mode("overwrite").parquet(batch_folder(ledger, run))
-        outcomes = status.select("path", "status").collect()
-        status.unpersist()
-    finally:
-        decoded.unpersist()
-    for row in outcomes:
-        move_file(spark, row["path"], archive_dir if row["status"] == "processed" else quarantine_dir)
-    return read_flow_csv(spark, batch_folder(flows_out, run))
+    new = caps.join(read_ledger(spark, ledger).select("file_name"), "file_name", "left_anti")
+    if not new.select("file_name").isEmpty():
+        decoded = fl.decode_captures(new.select("path", "content")).persist()
+        try:
+            flows = fl.flow_features(fl.assign(fl.packets(decoded)))
+            _by_file(flows, "source_file").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT) \
+                .csv(flows_out)
+            status = fl.capture_status(decoded)
+            _by_file(fl.failed_captures(status), "source_file").parquet(quarantine_table)
+            _record(spark, status.select(F.col("source_file").alias("file_name"), "status"), ledger)
+        finally:
+            decoded.unpersist()
+    _clear_incoming(spark, caps.select("path", "file_name"), ledger, archive_dir, quarantine_dir)
+    return read_flow_csv(spark, ensure_dir(spark, flows_out))
 
 
 def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read flow records written by :func:`extract_captures`."""
-    return spark.read.schema(FLOW_CSV_SCHEMA).option("header", True) \
-        .option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
+    return spark.read.schema(f"{FLOW_CSV_SCHEMA}, file string").option("header", True) \
+        .option("timestampFormat", TIMESTAMP_FORMAT).csv(path).drop("file")
 
 
 def publish_flow_files(spark: SparkSession, incoming: str, ledger: str, topic_out: str, rejected_out: str,
                        archive_dir: str, servers: str | None = None, topic: str | None = None) -> DataFrame:
-    """Publish every data row of new flow CSV files as one JSON message.
+    """Publish every data row of new flow CSV files as one JSON message; return all messages so far.
 
     Messages go to Kafka when ``servers`` and ``topic`` are given (at least
-    once), and always to ``topic_out`` as this run's record. Rejected files
-    (failed header check) publish nothing and are listed with the reason;
-    both kinds are recorded in the ledger and moved to ``archive_dir``.
+    once), and always to ``topic_out`` as a record. Rejected files (failed
+    header check) publish nothing and are listed with the reason; both kinds
+    are recorded in the ledger and moved to ``archive_dir``.
     """
     lines = read_lines(spark, incoming)
-    done = read_ledger(spark, ledger).select("file_name")
-    new_lines = lines.join(done, "file_name", "left_anti")
-    names = [r["file_name"] for r in new_lines.select("file_name").distinct().collect()]
-    if not names:
-        return spark.createDataFrame([], "source_file string, line_no int, value string")
-    run = _run_id(names)
-    new_lines = new_lines.persist()
+    new_lines = lines.join(read_ledger(spark, ledger).select("file_name"), "file_name", "left_anti").persist()
     try:
-        msgs = fc.encode(new_lines)
-        msgs.write.mode("overwrite").parquet(batch_folder(topic_out, run))
-        if servers and topic:
-            from flowscope.sources.topic import publish
-
-            publish(spark.read.parquet(batch_folder(topic_out, run)), servers, topic)
-        verdicts = fc.header_verdicts(new_lines).unionByName(fc.files_without_header(new_lines))
-        verdicts.filter(~F.col("accepted")).select("file_name", "reason") \
-            .write.mode("overwrite").parquet(batch_folder(rejected_out, run))
-        ledger_rows(verdicts.select(
-            "file_name", F.when(F.col("accepted"), "processed").otherwise("failed").alias("status")
-        )).write.mode("overwrite").parquet(batch_folder(ledger, run))
+        if not new_lines.isEmpty():
+            _by_file(fc.encode(new_lines), "source_file").parquet(topic_out)
+            if servers and topic:
+                from flowscope.sources.topic import publish
+
+                names = new_lines.select(F.col("file_name").alias("file")).distinct()
+                publish(_messages(spark, topic_out).join(names, "file", "left_semi").drop("file"), servers, topic)
+            verdicts = fc.header_verdicts(new_lines).unionByName(fc.files_without_header(new_lines))
+            rejected = verdicts.filter(~F.col("accepted")).select("file_name", "reason")
+            _by_file(rejected, "file_name").parquet(rejected_out)
+            _record(spark, verdicts.select(
+                "file_name", F.when(F.col("accepted"), "processed").otherwise("failed").alias("status")), ledger)
     finally:
         new_lines.unpersist()
-    base = incoming.rstrip("/")
-    for name in names:
-        move_file(spark, f"{base}/{name}", archive_dir)
-    return spark.read.parquet(batch_folder(topic_out, run)).select("source_file", "line_no", "value")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(incoming).select(
+        "path", base_name("path").alias("file_name"))
+    _clear_incoming(spark, files, ledger, archive_dir, archive_dir)
+    return _messages(spark, ensure_dir(spark, topic_out)).drop("file")
+
+
+def _messages(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{MESSAGE_SCHEMA}, file string").parquet(path)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.operators import flow_csv as fc
 from flowscope.operators import ledger as lg
 from flowscope.operators import messages as ms
-from flowscope.sources.tables import read_table
+from flowscope.plans.prepare import dataset_dir
+from flowscope.sources.tables import read_table, write_dataset
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,12 +30,14 @@ def csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def typed_flow_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of live CSV files whose header passes the check."""
+    """Typed rows of live CSV files whose header passes the check; the others are listed with the reason."""
+    write_dataset(fc.rejected_files(csv_lines(spark, base_dir)), rejected_path(spark, base_dir))
     return fc.load(csv_lines(spark, base_dir))
 
 
-def rejected_flow_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fc.rejected_files(csv_lines(spark, base_dir))
+def rejected_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the table of rejected live CSV files lies."""
+    return f"{dataset_dir(spark, base_dir, 'rejected')}/flow_csv"
 
 
 def encoded_flow_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 It checks the input schema, applies the cleaning steps, overwrites the
 model-ready table as Snappy Parquet and stores the per-step funnel beside it.
-Training jobs then read the stored table (a vectorised Parquet scan) instead
-of recomputing the cleaning for every model fit.
 """
 
 from __future__ import annotations
@@ -13,8 +11,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.operators import clean as cl
-from flowscope.session import work_dir
-from flowscope.sources.tables import read_dataset, read_flows, write_dataset
+from flowscope.session import path_version, work_dir
+from flowscope.sources.tables import read_dataset, read_flows, table_path, write_dataset
 
 
 def prepare(spark: SparkSession, base_dir: str, out_dir: str, keep_id: bool = False) -> DataFrame:
@@ -31,8 +29,13 @@ def prepare(spark: SparkSession, base_dir: str, out_dir: str, keep_id: bool = Fa
 
 
 def dataset_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
-    """Folder under the shared work area for outputs derived from ``base_dir``."""
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Folder under the shared work area for outputs derived from ``base_dir``.
+
+    Replacing the flow table there leads to a new folder, so a model is never
+    taken for one that was trained on the new flows.
+    """
+    version = path_version(spark, table_path(base_dir, "labelled_flows"))
+    tag = hashlib.sha1(f"{base_dir.rstrip('/')} {version}".encode()).hexdigest()[:12]
     return work_dir(spark, kind, tag)
 
 

@@ -60,25 +60,45 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a storage error is raised, not taken for a no."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """Text that changes when the files below ``path`` are replaced, added or removed."""
+    fs, target = _file_system(spark, path)
+    summary = fs.getContentSummary(target)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{fs.getFileStatus(target).getModificationTime()}"
+
+
 def ensure_dir(spark: SparkSession, path: str) -> str:
     """Create ``path`` (on any Hadoop-supported file system) if it is missing."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        fs.mkdirs(hpath)
+    fs, target = _file_system(spark, path)
+    fs.mkdirs(target)
     return path
 
 
 def move_file(spark: SparkSession, src: str, dst_dir: str) -> str:
-    """Move one file into ``dst_dir`` (a rename on the same file system)."""
-    jvm = spark._jvm
-    src_path = jvm.org.apache.hadoop.fs.Path(src)
-    fs = src_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    dst = jvm.org.apache.hadoop.fs.Path(dst_dir)
-    if not fs.exists(dst):
-        fs.mkdirs(dst)
-    target = jvm.org.apache.hadoop.fs.Path(dst, src_path.getName())
-    if fs.exists(src_path):
-        fs.rename(src_path, target)
+    """Move one file into ``dst_dir`` (a rename on the same file system).
+
+    A file of that name that is already there stays; the new one gets a number.
+    """
+    fs, source = _file_system(spark, src)
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(dst_dir)
+    fs.mkdirs(folder)
+    target, number = new_path(folder, source.getName()), 0
+    while fs.exists(target):
+        number += 1
+        target = new_path(folder, f"{source.getName()}.{number}")
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {src} to {target.toString()}")
     return target.toString()
