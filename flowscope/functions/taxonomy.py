@@ -58,21 +58,6 @@ FEATURES: list[str] = [
 # The two rate columns the extractor writes as text.
 RATE_COLUMNS: list[str] = ["flow_bytes_s", "flow_packets_s"]
 
-# Identity columns that leak or do not generalise; dropped before training.
-IDENTIFIER_COLUMNS: list[str] = [
-    "id",
-    "flow_id",
-    "src_ip",
-    "dst_ip",
-    "src_port",
-    "dst_port",
-    "ts",
-    "raw_label",
-    "attempted_category",
-    "source_file",
-    "day",
-]
-
 # Columns of the live extractor's CSV files and flow messages, in file order.
 LIVE_COLUMNS: list[str] = [
     "Flow ID",

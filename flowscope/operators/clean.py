@@ -82,11 +82,6 @@ def row_filters(df: DataFrame) -> DataFrame:
     return drop_unmapped(drop_zero_endpoints(drop_attempted(df)))
 
 
-def drop_identifiers(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    keep = set(keep)
-    return df.drop(*[c for c in tx.IDENTIFIER_COLUMNS if c not in keep])
-
-
 def clean_flows(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The model-ready table: the features in table order plus ``attack_category``.
 

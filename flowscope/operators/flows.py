@@ -191,10 +191,10 @@ def stitched_features(assigned: DataFrame, gap_s: int = GAP_SECONDS) -> DataFram
     )
     merged = merged.select("*", F.col("_lead.start").alias("start"), F.col("_lead.file").alias("file"),
                            F.col("_lead.first").alias("first"))
-    n = F.col("n").cast("double")
-    s = (F.col("b_fwd") + F.col("b_bwd")).cast("double")
-    var = (F.col("sq").cast("double") - s * s / n) / (n - 1)
-    std = F.when(F.col("n") < 2, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+    n, total, squares = (c.cast("decimal(19,0)") for c in (F.col("n"), F.col("b_fwd") + F.col("b_bwd"), F.col("sq")))
+    # Exact in decimals, so that packets of one size have no deviation however many they are.
+    spread = (n * squares - total * total).cast("double")
+    std = F.when(F.col("n") < 2, F.lit(0.0)).otherwise(F.sqrt(spread / F.col("n") / (F.col("n") - 1)))
     return _features(merged, "file", "start", "last_ts", std)
 
 

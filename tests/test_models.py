@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flowscope.functions import taxonomy as tx
 from flowscope.models import explain as ex
 from flowscope.models import train as tr
-from flowscope.models.bundle import load_bundle, save_bundle
+from flowscope.models.bundle import bundle_exists, contents, load_bundle, save_bundle
 from flowscope.operators import split as sp
 from flowscope.plans.reports import keyed
 
@@ -26,6 +26,10 @@ def test_forest_invariants_and_reload(spark, data_dir, scratch):
     assert acc >= test.filter(F.col(tx.TARGET) == majority).count() / test.count()
     save_bundle(spark, bundle, f"{scratch}/forest")
     again = load_bundle(spark, f"{scratch}/forest")
+    listed = {(r["kind"], r["position"]): r["name"] for r in contents(spark, again).collect()}
+    assert listed == {**{("label", i): name for i, name in enumerate(index)},
+                      **{("feature", i): name for i, name in enumerate(tx.FEATURES)}}
+    assert bundle_exists(spark, f"{scratch}/forest") and not bundle_exists(spark, f"{scratch}/other")
     a = tr.test_predictions(test, bundle).orderBy("id").collect()
     b = tr.test_predictions(test, again).orderBy("id").collect()
     assert a == b
