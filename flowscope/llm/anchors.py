@@ -8,7 +8,8 @@ anchor's context. Only one row per context is shuffled, about two for every
 ``window - seed`` units.
 
 Rows meet by anchor. Where two documents have the same context, all its windows
-are settled at once. Anchors that occur in different contexts are open: some of
+are settled at once: the 64-bit hashes of anchor and context and the length must
+all agree, so that texts of any size have no chance matches. Anchors that occur in different contexts are open: some of
 their windows may be equal and others not, so the caller extends those alone.
 """
 
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 from flowscope.llm.arrays import Rolling, mix, runs
 
-# What is shuffled for a context. ``place`` holds 32 bits that identify the context
-# (25 of a hash, 7 for its length beyond one window) above its start in the document.
+# What is shuffled for a context: its whole hash, and as ``place`` its start in the document
+# times the window, plus its length beyond one window, which is always less than a window.
 # The fields and their order keep the rows small when compressed. ``stop`` is 0 until
 # the span is settled, which means that it occurs in a document with a smaller id.
-ROWS = "place long, anchor long, doc_id long, stop int"
+ROWS = "place long, anchor long, context long, doc_id long, stop int"
 # What settling returns.
 SPANS = "anchor long, doc_id long, start int, stop int, settled boolean"
 
@@ -81,10 +82,11 @@ def merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray):
     return doc[first], start[first], (far - shift)[np.append(first[1:], len(doc)) - 1]
 
 
-def _rows(place, anchor, doc, stop) -> pa.RecordBatch:
+def _rows(place, anchor, context, doc, stop) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(place.astype(np.int64)), pa.array(anchor.astype(np.uint64).view(np.int64)),
-         pa.array(doc.astype(np.int64)), pa.array(stop.astype(np.int32))], ["place", "anchor", "doc_id", "stop"])
+         pa.array(context.astype(np.uint64).view(np.int64)), pa.array(doc.astype(np.int64)),
+         pa.array(stop.astype(np.int32))], ["place", "anchor", "context", "doc_id", "stop"])
 
 
 def fold(anchor, context, doc, start, stop, window: int) -> Iterator[pa.RecordBatch]:
@@ -92,17 +94,16 @@ def fold(anchor, context, doc, start, stop, window: int) -> Iterator[pa.RecordBa
 
     This bounds what a passage that very many documents share sends to one task.
     """
-    context = ((context & np.uint64((1 << 25) - 1)).astype(np.int64) << 7) | (stop - start - window)
-    order = np.lexsort((doc, context, anchor))
-    anchor, context, doc, start, stop = (x[order] for x in (anchor, context, doc, start, stop))
-    first = np.flatnonzero(runs(anchor, context))
+    beyond = stop - start - window
+    order = np.lexsort((doc, beyond, context, anchor))
+    anchor, context, beyond, doc, start, stop = (x[order] for x in (anchor, context, beyond, doc, start, stop))
+    first = np.flatnonzero(runs(anchor, context, beyond))
     later = doc > np.repeat(doc[first], np.diff(np.append(first, len(doc))))
     if later.any():
         d, a, b = merged(doc[later], start[later], stop[later])
-        yield _rows(a, mix(d.astype(np.uint64) + a.astype(np.uint64)), d, b)
+        yield _rows(a, mix(d.astype(np.uint64) + a.astype(np.uint64)), np.zeros(len(d)), d, b)
     keep = ~later
-    place = (context[keep].astype(np.uint64) << np.uint64(32)).view(np.int64) | start[keep]
-    yield _rows(place, anchor[keep], doc[keep], np.zeros(keep.sum()))
+    yield _rows((start * window + beyond)[keep], anchor[keep], context[keep], doc[keep], np.zeros(keep.sum()))
 
 
 def span_rows(anchor, doc, start, stop, settled: bool) -> pa.RecordBatch:
@@ -113,30 +114,30 @@ def span_rows(anchor, doc, start, stop, settled: bool) -> pa.RecordBatch:
 
 def _settle(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Settle sorted rows; keeps one document's rows of one context at most."""
-    last = None  # anchor, context, smallest document, and whether the anchor is open
+    last = None  # anchor, context (hash and length), smallest document, and whether the anchor is open
     held = [np.zeros(0, np.int64)] * 4
     for batch in batches:
-        place, anchor, doc, stop = (np.asarray(c) for c in batch.columns)
-        context, start = place >> 32, place & 0xFFFFFFFF
+        place, anchor, context, doc, stop = (np.asarray(c) for c in batch.columns)
         known = stop > 0
         if known.any():
-            yield span_rows(anchor[known], doc[known], start[known], stop[known], True)
-            anchor, context, doc, start = (x[~known] for x in (anchor, context, doc, start))
+            yield span_rows(anchor[known], doc[known], place[known], stop[known], True)
+            place, anchor, context, doc = (x[~known] for x in (place, anchor, context, doc))
         if not len(anchor):
             continue
-        stop = start + window + (context & 127)
+        start, beyond = np.divmod(place, window)
+        stop = start + window + beyond
         rows = [anchor, doc, start, stop]
-        group, key = runs(anchor), runs(anchor, context)
+        group, key = runs(anchor), runs(anchor, context, beyond)
         begin = np.flatnonzero(key)
         least = np.repeat(doc[begin], np.diff(np.append(begin, len(doc))))
         goes_on = last is not None and last[0] == anchor[0]
-        if goes_on and last[1] == context[0]:
+        if goes_on and last[1] == (context[0], beyond[0]):
             least[:begin[1] if len(begin) > 1 else None] = last[2]
         later = doc > least
         borders = np.flatnonzero(group)
         is_open = np.add.reduceat(key.astype(np.int64), borders) > 1
         if goes_on:
-            is_open[0] |= last[3] or last[1] != context[0]
+            is_open[0] |= last[3] or last[1] != (context[0], beyond[0])
             if is_open[0] and len(held[0]):
                 yield span_rows(*held, False)
                 held = [x[:0] for x in held]
@@ -152,7 +153,7 @@ def _settle(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             tail = ~later
             tail[:borders[-1]] = False
             held = [np.concatenate([h, x[tail]]) for h, x in zip(held, rows)]
-        last = (anchor[-1], context[-1], least[-1], bool(is_open[-1]))
+        last = (anchor[-1], (context[-1], beyond[-1]), least[-1], bool(is_open[-1]))
 
 
 def settle(rows: DataFrame, window: int) -> DataFrame:
@@ -161,7 +162,7 @@ def settle(rows: DataFrame, window: int) -> DataFrame:
     Returns settled spans, and unsettled ones for anchors with several contexts.
     One shuffle and an external sort; tasks read their rows as a stream.
     """
-    return (rows.repartition("anchor").sortWithinPartitions("anchor", F.shiftright("place", 32), "doc_id")
+    return (rows.repartition("anchor").sortWithinPartitions("anchor", "context", F.col("place") % window, "doc_id")
             .mapInArrow(partial(_settle, window=window), SPANS))
 
 

@@ -1,10 +1,11 @@
 """Removing byte strings that an earlier document already has, by sorting suffixes.
 
-Places that may repeat are found first (see ``anchors``). Where the text around a
+Places that may repeat are found first (see ``anchors``); where the text around two
+places has equal 64-bit hashes and lengths, it is equal. Where the text around a
 place differs between documents, the suffixes that start there are sorted. Two
 suffixes are compared by the hashes of their beginnings: a binary search finds
 how far they agree, so a comparison takes a logarithmic number of steps. Equal
-neighbours are then verified byte by byte, so a hash collision removes nothing.
+neighbours are then verified byte by byte.
 """
 
 from __future__ import annotations

@@ -5,8 +5,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from flowscope.llm.anchors import fold, settle
 from flowscope.llm.byte_repeats import Suffixes, remove_repeated_bytes, repeated_bytes_removed
 from flowscope.llm.word_repeats import remove_repeated_words, repeated_words_removed
 
@@ -99,3 +101,14 @@ def test_bytes_of_stored_documents(spark, data_dir):
             for i, n, left in removed_by_brute_force(texts, 50)}
     got = repeated_bytes_removed(spark, folder).drop("n_spans").collect()
     assert {tuple(r) for r in got} == want
+
+
+def test_contexts_that_differ_in_one_bit_of_their_hash_stay_open(spark):
+    hashes = [np.uint64(5), *(np.uint64(5 | 1 << bit) for bit in range(25, 64))]
+    n = len(hashes)
+    columns = np.full(n, 7, np.uint64), np.array(hashes), np.arange(n), np.full(n, 3), np.full(n, 60)
+    together = pa.Table.from_batches(fold(*columns, 50))
+    apart = pa.Table.from_batches(b for i in range(n) for b in fold(*(c[i:i + 1] for c in columns), 50))
+    for rows in (together, apart):
+        got = settle(spark.createDataFrame(rows), 50).collect()
+        assert sorted((r.doc_id, r.start, r.stop, r.settled) for r in got) == [(i, 3, 60, False) for i in range(n)]
