@@ -33,12 +33,22 @@ class Rule(NamedTuple):
     flags: int = re.ASCII
 
 
+# A key runs to its END line. If that is missing, it runs over the header fields and base64
+# text after the BEGIN line. Line ends may be written as backslash and n, as in JSON.
+_LINE_END = r"(?:\r?\n|(?:\\r)?\\n)"
+_GAP = r"""(?:\s|\\[nrt]|[>#*"',])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:\x20[^\s\\]++)*"
+    rf"(?:{_GAP}[A-Za-z0-9+/=]{{24,}}+|{_LINE_END}[\x20\t>]*[A-Za-z0-9+/=]++(?=[\x20\t]*(?:{_LINE_END}|\Z)))*)")
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          group=2, shortest=6, flags=re.ASCII | re.IGNORECASE),
     Rule("access", r"AKIA[A-Z0-9]+", shortest=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
