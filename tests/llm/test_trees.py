@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from flowscope.llm.fingerprints import as_text, fingerprint_edits
-from flowscope.llm.licenses import find_licences
+from flowscope.llm.licenses import find_licences, full_texts
 
 
 def test_edits_and_fingerprints(spark):
@@ -40,3 +40,23 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "LICENSE": ("MIT", "LICENSE"), "a/x.py": ("MIT", "LICENSE"), "a/b/COPYING.txt": ("Apache-2.0", "a/b/COPYING.txt"),
         "a/b/c/y.py": ("Apache-2.0", "a/b/COPYING.txt"), "a/b/z.py": ("GPL-3.0", "a/b/z.py"), "ab/q.py": ("MIT", "LICENSE")}
     assert find_licences(files.limit(0)).count() == 0
+
+
+def test_headers_and_full_texts_name_their_own_licence(spark):
+    gnu = ("/* Tool, a made-up program.\n * Copyright (C) 2001 A. Author\n *\n * This program is free software; you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n"
+           " * (at your option) any later version.\n */\nint x;\n")
+    texts = dict(full_texts())
+    comment = lambda text: "".join(f"# {line}\n" for line in text.splitlines()) + "x = 1\n"
+    cases = [
+        ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0\n"),
+        ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("MIT", "# SPDX-License-Identifier: MIT OR Apache-2.0"),
+        (None, "# SPDX-License-Identifier: Unheard-Of-1.0"), ("MPL-2.0", "Mozilla Public License Version 2.0"),
+        ("GPL-2.0", gnu.format("", 2)), ("GPL-3.0", gnu.format("", 3)), ("LGPL-2.1", gnu.format("Lesser ", 2.1)),
+        ("AGPL-3.0", gnu.format("Affero ", 3)), ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("BSD-2-Clause", comment(texts["BSD-2-Clause"])), ("BSD-3-Clause", comment(texts["BSD-3-Clause"])), ("MIT", comment(texts["MIT"]))]
+    rows = [(f"{i}/x.c", text) for i, (_, text) in enumerate(cases)] + [(f"{name}/LICENSE", text) for name, text in texts.items()]
+    want = {f"{i}/x.c": name for i, (name, _) in enumerate(cases)} | {f"{name}/LICENSE": name for name in texts}
+    got = {r.path: r.licence for r in find_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == want
