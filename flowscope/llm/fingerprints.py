@@ -1,4 +1,4 @@
-"""Fingerprints of documents: Merkle trees over sections, paragraphs and sentences.
+"""Fingerprints of documents: Merkle trees over sections, paragraphs and parts of sentences.
 
 The root is a digest of all digests below it, so equal roots mean equal texts.
 Where roots differ, the branches that differ tell where the texts do. Everything
@@ -15,15 +15,25 @@ from flowscope.sources.tables import read_table
 from flowscope.storage import stored
 
 # Each piece keeps the separator that ends it, so the pieces hold every character.
-SECTION, PARAGRAPH, SENTENCE = r"(?<=\n\n)(?!\n)", r"(?<=\n)(?!\n)", r"(?<=[.!?] )"
+SECTION, PARAGRAPH = r"(?<=\n\n)(?!\n)", r"(?<=\n)(?!\n)"
+
+
+def _bytes(step: int, first: int) -> str:
+    return "[" + "".join(rf"\x{b:02x}" for b in range(first, 256, step)) + "]"
+
+
+# A leaf ends with a sentence or after one of the pairs of bytes that make up a 32nd of all pairs,
+# so text of any script has leaves of about 30 bytes, and an edit changes only those it touches.
+# Text without such a place is cut after 128 bytes. An empty paragraph has one empty leaf.
+LEAF = rf"(?s).{{1,128}}?(?:(?<=[.!?] )|(?<={_bytes(4, 2)}{_bytes(8, 5)})|\z)|.{{1,128}}|\A\z"
 
 
 def tree(text: Column) -> Column:
-    """``root`` (SHA-256), ``sections`` (their digests) and ``leaves`` (32 bits for each sentence)."""
-    text = F.coalesce(text, F.lit(""))
+    """``root`` (SHA-256), ``sections`` (their digests) and ``leaves`` (32 bits for each)."""
+    text = F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1")  # one character for each byte
     digests = F.transform(F.split(text, SECTION), lambda section: F.transform(
         F.split(section, PARAGRAPH), lambda paragraph: F.transform(
-            F.split(paragraph, SENTENCE), lambda sentence: F.sha2(sentence, 256))))
+            F.regexp_extract_all(paragraph, F.lit(LEAF), F.lit(0)), lambda leaf: F.sha2(F.encode(leaf, "ISO-8859-1"), 256))))
     sections = F.transform(digests, lambda section: F.sha2(F.array_join(F.transform(
         section, lambda paragraph: F.sha2(F.array_join(paragraph, ""), 256)), ""), 256))
     leaves = F.transform(F.flatten(F.flatten(digests)), lambda digest: F.substring(digest, 1, 8))
@@ -38,7 +48,7 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the distinct sentences of the longer text that both have; 1 for equal roots only."""
+    """Share of the distinct leaves of the longer text that both have; 1 for equal roots only."""
     shared = F.size(F.array_intersect(a.leaves, b.leaves))
     longer = F.greatest(F.size(F.array_distinct(a.leaves)), F.size(F.array_distinct(b.leaves)))
     return F.when(a.root == b.root, 1.0).otherwise(F.least(shared / longer, F.lit(0.999)))

@@ -1,6 +1,7 @@
 """Fingerprint trees and licence inheritance on small made-up inputs."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,18 @@ def test_edits_and_fingerprints(spark):
     assert fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_edits_of_texts_without_sentences_keep_most_leaves(spark):
+    rng = random.Random(2)
+    letters = "etaoinshrdlu"
+    word = lambda: "".join(rng.choices(letters, k=rng.randint(2, 8)))
+    texts = [" ".join(word() for _ in range(150)), "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(400)),
+             "".join(rng.choices("0123456789ABCDEFxyz+/", k=900)), ", ".join(word() for _ in range(150))]
+    rows = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert 0.3 < r.near_edited < 0.95 and r.near_next < 0.2, r.doc_id
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/COPYING.txt", "long words\nLicensed under the Apache License, Version 2.0."),
