@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from flowscope.llm.benchmarks import find_benchmark_passages
@@ -27,9 +28,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its runs of five words."""
+    """One document of each group that shares four fifths of its runs of five words.
+
+    Of rows with the same id, the first by text and then by the other columns stays.
+    Rows without an id all stay.
+    """
     copies = near_copy_groups(docs, length=5, percent=80).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.filter("doc_id is not null").join(copies, "doc_id", "left_anti")
+    order = W.partitionBy("doc_id").orderBy("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
+    first = kept.withColumn("row", F.row_number().over(order)).filter("row = 1").select(docs.columns)
+    return first.unionByName(docs.filter("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

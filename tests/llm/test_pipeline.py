@@ -20,3 +20,11 @@ def test_stages_on_stored_documents(spark, data_dir, scratch):
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] == sizes[4] == sizes[5] > 0.5 * sizes[0]
     back = {r.doc_id: r.text for r in decode_tokens(docs, default_model()).collect()}
     assert back == {r.doc_id: r.text for r in before.collect()}
+
+
+def test_one_row_of_each_document_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text, "b"), (1, text, "a"), (1, text, "a"), (2, text, "c"), (3, "other words", "d"), (None, "x", "e"), (None, "x", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [tuple(r) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, text, "a"), (3, "other words", "d"), (None, "x", "e"), (None, "x", "e")], key=str)
