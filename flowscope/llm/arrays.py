@@ -1,8 +1,9 @@
 """Numpy helpers for whole texts: slices of a batch, words and rolling hashes.
 
 All functions work on the UTF-8 bytes of many documents at once. A hash of any
-run of units (bytes or words) comes from two prefix sums, so its cost does not
-depend on the length of the run.
+short run of units (bytes or words) comes from two prefix sums, so its cost does
+not depend on the length of the run. Single words can be of any length; they are
+hashed with a factor of its own for each place.
 """
 
 from __future__ import annotations
@@ -46,6 +47,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def _factors(place: np.ndarray) -> np.ndarray:
+    return mix(place.astype(np.uint64) + np.uint64(1000)) | np.uint64(1)
+
+
+# Factors of the places that most words have, and how many bytes are hashed at once.
+_FACTORS, _BLOCK = _factors(np.arange(1 << 12)), 1 << 18
+
+
 def _grow(n: int) -> None:
     global _powers, _inverses
     if len(_powers) < n:
@@ -56,8 +65,32 @@ def _grow(n: int) -> None:
             globals()[name] = np.multiply.accumulate(steps)
 
 
+def unit_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of each unit ``data[start:stop]``; units have bytes and may be of any length.
+
+    Every byte's value is multiplied by a factor that is mixed from its place, so
+    no pattern of swapped parts gives equal sums. Bytes are read in blocks.
+    """
+    size = stop - start
+    ends = np.cumsum(size)
+    begins, sums = ends - size, np.zeros(len(size), np.uint64)
+    for low in range(0, int(ends[-1]) if len(ends) else 0, _BLOCK):
+        high = min(low + _BLOCK, int(ends[-1]))
+        part = slice(np.searchsorted(ends, low, "right"), np.searchsorted(ends, high, "left") + 1)
+        first = np.maximum(begins[part], low)
+        count = np.minimum(ends[part], high) - first
+        place = np.arange(low, high) - np.repeat(begins[part], count)
+        values = BYTE_VALUES[data[place + np.repeat(start[part], count)]]
+        values *= _FACTORS[place] if place.max() < len(_FACTORS) else _factors(place)
+        sums[part] += np.add.reduceat(values, first - low)
+    return mix(sums + size.astype(np.uint64))
+
+
 class Rolling:
-    """Hashes of runs of units, from prefix sums of a polynomial modulo 2**64."""
+    """Hashes of runs of units, from prefix sums of a polynomial modulo 2**64.
+
+    For runs of less than 1,000 units: longer ones have pairs whose sums are always equal.
+    """
 
     def __init__(self, values: np.ndarray):
         _grow(len(values) + 1)
@@ -113,7 +146,7 @@ class Words:
         inside[1:] = is_word[data]
         edge = np.diff(inside)
         self.start, self.stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        self.hash = Rolling(BYTE_VALUES[data]).of(self.start, self.stop)
+        self.hash = unit_hashes(data, self.start, self.stop)
         self.offsets = np.searchsorted(self.start, offsets)
 
 

@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from flowscope.llm.arrays import BYTE_VALUES, Rolling, slices, text_buffers
+from flowscope.llm.arrays import slices, text_buffers, unit_hashes
 from flowscope.sources.tables import read_table
 
 SPACE = "▁".encode()
@@ -76,7 +78,7 @@ class PieceAutomaton:
             if piece:
                 ends[state] = i
         n = len(children)
-        self.next = np.zeros((n, 256), np.int32)
+        self.next = np.zeros((n, 256), np.uint16 if n < 1 << 16 else np.int32)
         self.piece = np.full(n, -1, np.int32)
         self.link = np.zeros(n, np.int32)  # the next shorter piece that ends here; 0 is none
         self.piece[list(ends)] = list(ends.values())
@@ -101,6 +103,27 @@ class PieceAutomaton:
         # Words can be encoded apart if no piece runs from a word into the next space.
         self.apart = not any(b" " in p.lstrip(b" ") for p in vocabulary.pieces)
 
+    def read(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all of ``data``, and where each piece ends.
+
+        No piece crosses a border. Equal words are encoded once.
+        """
+        first = np.zeros(len(data) + 1, bool)
+        if self.apart:
+            space = data == 0x20
+            first[1:-1] = space[1:] & ~space[:-1]
+        first[borders] = True
+        start = np.flatnonzero(first[:-1])
+        stop = np.append(start[1:], len(data))[:len(start)]
+        _, one, same = np.unique(unit_hashes(data, start, stop), return_index=True, return_inverse=True)
+        other = ~equal_units(data, start, stop, one[same])
+        same[other] = len(one) + np.arange(np.count_nonzero(other))
+        one = np.append(one, np.flatnonzero(other))
+        ids, counts = self.encode(data, start[one], stop[one])
+        begins = np.cumsum(counts) - counts
+        ids = ids[ragged(begins[same], counts[same])]
+        return ids, np.cumsum(self.size[ids])
+
     def encode(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all units ``data[start:stop]``, and how many each has."""
         size = stop - start
@@ -149,14 +172,25 @@ class PieceAutomaton:
         return pieces[np.argsort(units, kind="stable")], np.bincount(units, minlength=len(size))
 
 
+def equal_units(data: np.ndarray, start: np.ndarray, stop: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Whether each unit has the bytes of the unit ``like`` names."""
+    size = stop - start
+    equal = size == size[like]
+    for part in np.array_split(np.arange(len(size)), int(size.sum()) // (1 << 18) + 1):
+        part = part[equal[part]]
+        if len(part):
+            same = data[ragged(start[part], size[part])] == data[ragged(start[like[part]], size[part])]
+            equal[part] = np.logical_and.reduceat(same, np.cumsum(size[part]) - size[part])
+    return equal
+
+
 def ragged(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The positions ``begin[i] .. begin[i] + count[i]`` of all i, in a row."""
     ends = np.cumsum(count)
     return np.repeat(begin - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    automaton = PieceAutomaton(vocabulary.value)
+def _encode(batches: Iterator[pa.RecordBatch], automaton) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             data, offsets = text_buffers(part.column("text"))
@@ -164,37 +198,42 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Record
             filled = np.diff(offsets) > 0
             data = np.insert(data, offsets[:-1][filled], 0x20)
             offsets = offsets + np.append(0, np.cumsum(filled))
-            first = np.zeros(len(data), bool)
-            if automaton.apart:
-                space = data == 0x20
-                first[1:] = space[1:] & ~space[:-1]
-            first[offsets[:-1][filled]] = True
-            start = np.flatnonzero(first)
-            stop = np.append(start[1:], len(data))[:len(start)]
-            _, one, same = np.unique(Rolling(BYTE_VALUES[data]).of(start, stop), return_index=True, return_inverse=True)
-            ids, counts = automaton.encode(data, start[one], stop[one])
-            begins = np.cumsum(counts) - counts
-            tokens = ids[ragged(begins[same], counts[same])]
-            ends = np.append(0, np.cumsum(counts[same]))[np.searchsorted(start, offsets)]
+            tokens, stops = automaton.value.read(data, offsets)
+            ends = np.searchsorted(stops, offsets, "right")
             packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [
                 None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(tokens.astype("<i4"))])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(ends), pa.int64()), packed], ["doc_id", "n_tokens", "tokens"])
 
 
-def _decode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    pieces = list(vocabulary.value.pieces)
-    for byte, i in enumerate(vocabulary.value.byte_ids):
-        pieces[i] = bytes([byte])
-    size = np.array([len(p) for p in pieces])
-    begin, table = np.cumsum(size) - size, np.frombuffer(b"".join(pieces), np.uint8)
+class PieceTexts:
+    """The bytes of every piece, to turn ids back into text."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        pieces = list(vocabulary.pieces)
+        for byte, i in enumerate(vocabulary.byte_ids):
+            pieces[i] = bytes([byte])
+        self.size = np.array([len(p) for p in pieces])
+        self.begin, self.table = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(pieces), np.uint8)
+
+    def join(self, ids: np.ndarray) -> bytes:
+        return self.table[ragged(self.begin[ids], self.size[ids])].tobytes()
+
+
+def _decode(batches: Iterator[pa.RecordBatch], texts) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, offsets = text_buffers(batch.column("tokens"))
-        ids, count = np.frombuffer(ids.tobytes(), "<i4"), np.diff(offsets) // 4
-        data = table[ragged(begin[ids], size[ids])].tobytes()
-        ends = np.append(0, np.cumsum(size[ids]))[np.append(0, np.cumsum(count))].tolist()
-        texts = [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+        for part in slices(batch, "tokens"):
+            ids, offsets = text_buffers(part.column("tokens"))
+            ids = np.frombuffer(ids.tobytes(), "<i4")
+            data = texts.value.join(ids)
+            ends = np.append(0, np.cumsum(texts.value.size[ids]))[offsets // 4].tolist()
+            found = [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, "text"])
+
+
+def share_automaton(spark: SparkSession, model: str):
+    """Build the automaton of a model file once and send it to the executors."""
+    return spark.sparkContext.broadcast(PieceAutomaton(read_vocabulary(model)))
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
@@ -206,18 +245,18 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     not normalised: every character comes back from :func:`decode_tokens`. The
     driver reads the file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model))
+    shared = share_automaton(docs.sparkSession, model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_encode, vocabulary=shared), f"doc_id {id_type}, n_tokens long, tokens binary")
+        partial(_encode, automaton=shared), f"doc_id {id_type}, n_tokens long, tokens binary")
 
 
 def decode_tokens(encoded: DataFrame, model: str) -> DataFrame:
-    """Turn ``tokens`` back into ``text``; null and empty values give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model))
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "tokens").mapInArrow(
-        partial(_decode, vocabulary=shared), f"doc_id {id_type}, text string")
+    """Add ``text``, what ``tokens`` stand for; null and empty values give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(PieceTexts(read_vocabulary(model)))
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(partial(_decode, texts=shared),
+                              StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def default_model() -> str:
@@ -226,5 +265,7 @@ def default_model() -> str:
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tokens of every document."""
-    return encode_texts(read_table(spark, sf_dir, "documents"), default_model())
+    """Tokens of every document, and a digest of the text that decoding them gives."""
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), default_model())
+    return decode_tokens(encoded, default_model()).select(
+        "doc_id", "n_tokens", "tokens", F.sha2("text", 256).alias("decoded_sha256"))
