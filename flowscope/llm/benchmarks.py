@@ -15,17 +15,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowscope.llm.arrays import byte_class
 from flowscope.sources.tables import read_table
+from flowscope.storage import stored
 
 # A word is a run of ASCII letters, digits and non-ASCII characters.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _IS_WORD = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 _NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else b if _IS_WORD[b] else 0x20 for b in range(256))
 
-# Items go to the executors whole; more text than this is matched in several passes.
-PASS_BYTES = 16 << 20
+# Text of items that one automaton holds; 1 MiB takes about 450 MB in each worker.
+PASS_BYTES = 1 << 20
 
 HITS = "array<struct<start:int,stop:int,item:string>>"
 
@@ -69,8 +71,8 @@ def _scan(batches: Iterator[pa.RecordBatch], patterns) -> Iterator[pa.RecordBatc
                                      for e, (_, (n, items)) in zip(ends, found) for item in items]
             hits.append(old)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text"), pa.array(counts, pa.int64()),
-             pa.array(hits, batch.schema.field("hits").type)], ["doc_id", "text", "n_words", "hits"])
+            [batch.column("row"), batch.column("text"), pa.array(counts, pa.int64()),
+             pa.array(hits, batch.schema.field("hits").type)], ["row", "text", "n_words", "hits"])
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +92,28 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = [m.span() for m in WORD.finditer(text.as_py())] if joined else []
             passages.append([{"start": places[a][0], "stop": places[b - 1][1]} for a, b in joined])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_words"), pa.array(sizes, pa.int64()),
+            [batch.column("row"), batch.column("text"), batch.column("n_words"), pa.array(sizes, pa.int64()),
              pa.array(items, pa.list_(pa.string())), pa.array(passages, passage)],
-            ["doc_id", "n_words", "n_hit", "items", "passages"])
+            ["row", "text", "n_words", "n_hit", "items", "passages"])
+
+
+def mark_benchmark_passages(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add what :func:`find_benchmark_passages` finds to ``row`` (of any type) and ``text``."""
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = total // PASS_BYTES + 1
+    found = rows.select("row", "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast(HITS).alias("hits"))
+    schema = found.schema
+    for n in range(passes):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
+        patterns = windows_of([(r.item_id, bytes(r.text)) for r in part.toLocalIterator()], window)
+        shared = rows.sparkSession.sparkContext.broadcast(patterns)
+        found = found.mapInArrow(partial(_scan, patterns=shared), schema)
+        if n < passes - 1:  # so that no two automata are in memory at once
+            found = stored(found, "benchmark-hits")
+            shared.unpersist()
+    return found.mapInArrow(_locate, StructType([
+        *schema.fields[:3], *StructType.fromDDL("n_hit long, items array<string>, passages array<struct<start:int,stop:int>>")]))
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -106,21 +127,10 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
 
     Null and empty texts have no words. Item rows with one id are one item, and
     rows without an id are ignored. The items are read by the driver in passes of
-    ``PASS_BYTES`` at most, and each pass reads the documents' texts again.
+    about ``PASS_BYTES``, and each pass reads the documents' texts again.
     """
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = total // PASS_BYTES + 1
-    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast(HITS).alias("hits"))
-    schema = found.schema
-    for n in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
-        patterns = windows_of([(r.item_id, bytes(r.text)) for r in part.toLocalIterator()], window)
-        shared = docs.sparkSession.sparkContext.broadcast(patterns)
-        found = found.mapInArrow(partial(_scan, patterns=shared), schema)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(_locate, f"doc_id {id_type}, n_words long, n_hit long, items array<string>, "
-                                     "passages array<struct<start:int,stop:int>>")
+    found = mark_benchmark_passages(docs.select(F.col("doc_id").alias("row"), "text"), items, window)
+    return found.select(F.col("row").alias("doc_id"), "n_words", "n_hit", "items", "passages")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -202,8 +202,9 @@ def _encode(batches: Iterator[pa.RecordBatch], automaton) -> Iterator[pa.RecordB
             ends = np.searchsorted(stops, offsets, "right")
             packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [
                 None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(tokens.astype("<i4"))])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(ends), pa.int64()), packed], ["doc_id", "n_tokens", "tokens"])
+            rest = [n for n in part.schema.names if n != "text"]
+            yield pa.RecordBatch.from_arrays([*map(part.column, rest), pa.array(np.diff(ends), pa.int64()), packed],
+                                             [*rest, "n_tokens", "tokens"])
 
 
 class PieceTexts:
@@ -236,19 +237,17 @@ def share_automaton(spark: SparkSession, model: str):
     return spark.sparkContext.broadcast(PieceAutomaton(read_vocabulary(model)))
 
 
-def encode_texts(docs: DataFrame, model: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Encode ``text`` into the pieces of the model file at path ``model``.
 
-    Needs ``doc_id`` and ``text``; returns ``doc_id``, ``n_tokens`` and ``tokens``,
-    the ids as 32-bit little-endian integers in a row, which is smaller and much
-    faster to store than an array. Null and empty texts have no tokens. Texts are
-    not normalised: every character comes back from :func:`decode_tokens`. The
-    driver reads the file.
+    Returns the columns in ``keep``, ``n_tokens`` and ``tokens``, the ids as 32-bit
+    little-endian integers in a row, which is smaller and much faster to store than
+    an array. Null and empty texts have no tokens. Texts are not normalised: every
+    character comes back from :func:`decode_tokens`. The driver reads the file.
     """
-    shared = share_automaton(docs.sparkSession, model)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_encode, automaton=shared), f"doc_id {id_type}, n_tokens long, tokens binary")
+    docs = docs.select(*keep, "text")
+    schema = StructType([*docs.schema.fields[:-1], *StructType.fromDDL("n_tokens long, tokens binary")])
+    return docs.mapInArrow(partial(_encode, automaton=share_automaton(docs.sparkSession, model)), schema)
 
 
 def decode_tokens(encoded: DataFrame, model: str) -> DataFrame:
@@ -264,8 +263,17 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
+    """Encode texts, decode the tokens and compare the result with the text by digest.
+
+    Returns ``doc_id``, ``n_tokens``, ``tokens``, ``decoded_sha256`` and ``same``.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    encoded = encode_texts(docs.select("doc_id", "text", digest.alias("text_sha256")), model, ("doc_id", "text_sha256"))
+    return decode_tokens(encoded, model).withColumn("decoded_sha256", F.sha2("text", 256)).select(
+        "doc_id", "n_tokens", "tokens", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("same"))
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tokens of every document, and a digest of the text that decoding them gives."""
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), default_model())
-    return decode_tokens(encoded, default_model()).select(
-        "doc_id", "n_tokens", "tokens", F.sha2("text", 256).alias("decoded_sha256"))
+    """Tokens of every document, and whether its text comes back from them."""
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), default_model())

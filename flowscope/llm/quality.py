@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowscope.llm.arrays import slices, text_buffers
 from flowscope.sources.tables import read_table
@@ -146,7 +147,7 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     """
     docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    return docs.mapInArrow(partial(_score, network=shared), docs.schema.simpleString()[7:-1] + ",score:double")
+    return docs.mapInArrow(partial(_score, network=shared), StructType([*docs.schema.fields, StructField("score", DoubleType())]))
 
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
