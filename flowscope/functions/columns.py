@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowscope.functions import taxonomy as tx
 
 # Numbers as the flow extractor writes them: decimal, exponent, infinite or NaN.
-_NUMBER = r"(?i)^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?|nan)$"
+_NUMBER = r"(?i)^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?|nan)\z"
 
 # Largest magnitude for which a double still holds every whole number exactly.
 _EXACT_WHOLE = 9.0e15
@@ -84,7 +84,7 @@ def file_stem(path: Column | str) -> Column:
     The empty string when the value does not end in ``.csv``; no decoding or
     case change.
     """
-    return F.regexp_extract(_c(path), r"([^/\\]*)\.csv$", 1)
+    return F.regexp_extract(_c(path), r"([^/\\]*)\.csv\z", 1)
 
 
 def base_name(path: Column | str) -> Column:

@@ -150,10 +150,10 @@ def _features(df: DataFrame, source: str, start: str, end: str, std, extra=()) -
     )
 
 
-def flow_features(assigned: DataFrame) -> DataFrame:
-    """Per-file flow records (duration, counts, sizes, rates, flag counts)."""
+def flow_features(assigned: DataFrame, extra=()) -> DataFrame:
+    """Per-file flow records (duration, counts, sizes, rates, flag counts), and ``extra`` columns of segments."""
     seg = segments(assigned)
-    return _features(seg, "source_file", "flow_start", "last_ts", F.coalesce(F.col("sd"), F.lit(0.0)))
+    return _features(seg, "source_file", "flow_start", "last_ts", F.coalesce(F.col("sd"), F.lit(0.0)), extra)
 
 
 def stitched_features(assigned: DataFrame, gap_s: int = GAP_SECONDS) -> DataFrame:
@@ -206,7 +206,6 @@ def live_records(assigned: DataFrame) -> DataFrame:
     packet ratio (0 without forward packets) and the connection time (the
     duration).
     """
-    seg = segments(assigned)
     dur = F.unix_micros("last_ts") - F.unix_micros("flow_start")
     n_bwd = F.col("n") - F.col("n_fwd")
     extra = [
@@ -215,7 +214,7 @@ def live_records(assigned: DataFrame) -> DataFrame:
         F.when(F.col("n_fwd") > 0, n_bwd / F.col("n_fwd")).otherwise(F.lit(0.0)).alias("down_up_ratio"),
         dur.alias("total_tcp_flow_time"),
     ]
-    return _features(seg, "source_file", "flow_start", "last_ts", F.coalesce(F.col("sd"), F.lit(0.0)), extra)
+    return flow_features(assigned, extra)
 
 
 def traffic_volume(pk: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return read_batches(spark, ledger, LEDGER_SCHEMA)
 
 
-def _by_file(rows: DataFrame, name: str):
+def write_by_file(rows: DataFrame, name: str):
     """Writer that replaces the folder of each file that has rows, and no other."""
     return (rows.withColumn("file", F.col(name)).repartition("file").write.partitionBy("file")
             .mode("overwrite").option("partitionOverwriteMode", "dynamic"))
@@ -69,10 +69,10 @@ def extract_captures(spark: SparkSession, incoming: str, ledger: str, flows_out:
         decoded = fl.decode_captures(new.select("path", "content")).persist()
         try:
             flows = fl.flow_features(fl.assign(fl.packets(decoded)))
-            _by_file(flows, "source_file").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT) \
+            write_by_file(flows, "source_file").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT) \
                 .csv(flows_out)
             status = fl.capture_status(decoded)
-            _by_file(fl.failed_captures(status), "source_file").parquet(quarantine_table)
+            write_by_file(fl.failed_captures(status), "source_file").parquet(quarantine_table)
             _record(spark, status.select(F.col("source_file").alias("file_name"), "status"), ledger)
         finally:
             decoded.unpersist()
@@ -99,7 +99,7 @@ def publish_flow_files(spark: SparkSession, incoming: str, ledger: str, topic_ou
     new_lines = lines.join(read_ledger(spark, ledger).select("file_name"), "file_name", "left_anti").persist()
     try:
         if not new_lines.isEmpty():
-            _by_file(fc.encode(new_lines), "source_file").parquet(topic_out)
+            write_by_file(fc.encode(new_lines), "source_file").parquet(topic_out)
             if servers and topic:
                 from flowscope.sources.topic import publish
 
@@ -107,7 +107,7 @@ def publish_flow_files(spark: SparkSession, incoming: str, ledger: str, topic_ou
                 publish(_messages(spark, topic_out).join(names, "file", "left_semi").drop("file"), servers, topic)
             verdicts = fc.header_verdicts(new_lines).unionByName(fc.files_without_header(new_lines))
             rejected = verdicts.filter(~F.col("accepted")).select("file_name", "reason")
-            _by_file(rejected, "file_name").parquet(rejected_out)
+            write_by_file(rejected, "file_name").parquet(rejected_out)
             _record(spark, verdicts.select(
                 "file_name", F.when(F.col("accepted"), "processed").otherwise("failed").alias("status")), ledger)
     finally:

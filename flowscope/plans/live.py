@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowscope.functions import taxonomy as tx
+from flowscope.operators import clean as cl
 from flowscope.operators import flow_csv as fc
 from flowscope.operators import ledger as lg
 from flowscope.operators import messages as ms
+from flowscope.operators.drift import distribution_distance
 from flowscope.plans.prepare import dataset_dir
 from flowscope.sources.tables import read_table, write_dataset
 
@@ -63,3 +66,14 @@ SELECT DISTINCT file_name, kind FROM (
 WHERE file_name NOT IN (SELECT file_name FROM processed_files)
 ORDER BY kind, file_name
 """
+
+
+def dedupe_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay that a de-duplication watermark on the stored topic needs."""
+    return ms.dedupe_delay(read_table(spark, base_dir, "flow_messages"))
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance of each model feature between the training data and the live messages."""
+    training = cl.clean_flows(read_table(spark, base_dir, "labelled_flows"))
+    return distribution_distance(training, decoded_messages(spark, base_dir), tx.FEATURES)

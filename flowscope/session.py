@@ -86,8 +86,8 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
-def move_file(spark: SparkSession, src: str, dst_dir: str) -> str:
-    """Move one file into ``dst_dir`` (a rename on the same file system).
+def move_file(spark: SparkSession, src: str, dst_dir: str, name: str | None = None) -> str:
+    """Move one file into ``dst_dir`` (a rename on the same file system), under ``name`` if given.
 
     A file of that name that is already there stays; the new one gets a number.
     """
@@ -95,10 +95,11 @@ def move_file(spark: SparkSession, src: str, dst_dir: str) -> str:
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     folder = new_path(dst_dir)
     fs.mkdirs(folder)
-    target, number = new_path(folder, source.getName()), 0
+    name = name or source.getName()
+    target, number = new_path(folder, name), 0
     while fs.exists(target):
         number += 1
-        target = new_path(folder, f"{source.getName()}.{number}")
+        target = new_path(folder, f"{name}.{number}")
     if not fs.rename(source, target):
         raise OSError(f"cannot move {src} to {target.toString()}")
     return target.toString()

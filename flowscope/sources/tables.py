@@ -74,21 +74,6 @@ def read_flows(spark: SparkSession, base_dir: str, check: bool = True) -> DataFr
     return check_schema(df) if check else df
 
 
-def read_flow_csv(spark: SparkSession, glob: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan CSV files with a header, tagging each row with its file name.
-
-    With ``schema`` the header is checked against it (``enforceSchema`` off), so
-    files whose columns are reordered raise instead of silently swapping
-    values. Without it, types are inferred.
-    """
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(glob).withColumn("source_file", F.col("_metadata.file_name"))
-
-
 def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a table as Snappy Parquet."""
     writer = df.write.mode("overwrite").option("compression", "snappy")
