@@ -82,6 +82,9 @@ def start_extraction(spark: SparkSession, incoming: str, folders: CaptureFolders
     Failed captures add no flows and stop nothing: their error is in
     :func:`capture_outcomes`, and they are moved to a folder of their own. With
     ``available_now`` the job handles what is there and ends.
+
+    A capture counts by its name. One that arrives under a name that was handled
+    before is not read, and stays in the incoming folder.
     """
     writer = (capture_stream(spark, incoming, max_files).writeStream.foreachBatch(_extract_batch(incoming, folders))
               .option("checkpointLocation", folders.checkpoint).queryName("extract_captures"))

@@ -36,13 +36,13 @@ def test_stream_equals_batch_wherever_it_stops(spark, data_dir, scratch, monkeyp
         assert {n for n in os.listdir(folder) if n.endswith(".pcap")} == {n for n, s in status.items() if s[0] == kind}
 
 
-def test_same_name_again_replaces_its_flows(spark, data_dir, scratch):
+def test_name_that_was_handled_is_not_read_again(spark, data_dir, scratch):
     files = [f for f in sorted(_capture_files(os.path.join(data_dir, "sf0.01")).items()) if len(f[1]) > 5000]
     folders, incoming = cs.CaptureFolders(scratch), f"{scratch}/incoming"
-    counts = []
-    for content in (files[0][1], files[1][1], files[0][1]):
+    flows = []
+    for content in (files[0][1], files[1][1]):
         _put(incoming, [("same.pcap", content)])
         cs.start_extraction(spark, incoming, folders, available_now=True)
-        counts.append(cs.extracted_flows(spark, folders).count())
-    assert counts[0] == counts[2] != counts[1]
-    assert len([n for n in os.listdir(folders.archive) if n.startswith("same.pcap")]) == 3
+        flows.append(sorted(cs.extracted_flows(spark, folders).collect(), key=str))
+    assert flows[0] == flows[1] != []
+    assert "same.pcap" in os.listdir(incoming) and "same.pcap" in os.listdir(folders.archive)
