@@ -10,12 +10,15 @@ licence file. Everything is DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from flowscope.storage import stored
+
 Templates = list[tuple[str, str]]
 
 _GNU = {"GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")),
@@ -92,7 +95,19 @@ def full_texts() -> Templates:
     return sorted(texts.items())
 
 
-STATEMENT = r"(?i)licen[sc]e|redistribution|copyright"
+WORDS = "(?i:licen[sc]e|redistribution|copyright)"
+
+
+def short_names(templates: Templates) -> list[str]:
+    return sorted({licence.split("-")[0] for licence, _ in templates})
+
+
+def statement_pattern(names: list[str]) -> str:
+    """Matches texts that speak of a licence, in words or by a short name."""
+    name = "|".join(names)
+    return rf"{WORDS}|\bunder (?:the )?(?:{name})\b|\b(?:{name})(?:[- ]?v?\d|[- ]BY\b)"
+
+
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 # Marks that open or close a line of a comment.
 MARK = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--|\"\"\")[ \t]?|[ \t]*(?:\*+/|-->)[ \t]*$|\r$"
@@ -121,19 +136,26 @@ def template_weights(docs: DataFrame, templates: Templates) -> DataFrame:
         F.sum(F.col("weight") ** 2).over(W.partitionBy("template")))).alias("weight"))
 
 
-def compare(units: DataFrame, templates: Templates, least: float) -> DataFrame:
-    """``path``, ``licence`` and ``likeness`` of each ``unit`` of text and template that are alike."""
-    weights = template_weights(units, templates)
-    rare = F.log(F.lit(1.0 + len({licence for licence, _ in templates})))  # weight of a term that no template has
-    units = units.distinct().withColumn("key", F.xxhash64("unit"))
-    counted = units.select("path", "key", F.explode(terms(F.col("unit"))).alias("term")).groupBy("path", "key", "term").count()
-    idf = F.broadcast(weights.select("term", "idf").distinct())
-    counted = counted.join(idf, "term", "left").withColumn("own", F.col("count") * F.coalesce("idf", rare))
-    length = counted.groupBy("path", "key").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
-    product = counted.join(F.broadcast(weights.drop("idf")), "term").groupBy("path", "key", "licence", "template").agg(
-        F.sum(F.col("own") * F.col("weight")).alias("product"))
-    return product.join(length, ["path", "key"]).select(
-        "path", "licence", F.round(F.col("product") / F.col("length"), 6).alias("likeness")).filter(F.col("likeness") >= least)
+def compare(units: DataFrame, texts: Templates, short: Templates) -> DataFrame:
+    """``path``, ``notice``, ``licence`` and ``likeness`` of each ``unit`` of text and template with a common term.
+
+    Units with ``notice`` are compared with the ``short`` templates, others with the
+    full ``texts``. The units are dealt out by path once; all else happens there.
+    """
+    weights = template_weights(units, texts).withColumn("notice", F.lit(False)).unionByName(
+        template_weights(units, short).withColumn("notice", F.lit(True)))
+    known = weights.groupBy("notice", "term").agg(
+        F.first("idf").alias("idf"), F.collect_list(F.struct("licence", "template", "weight")).alias("templates"))
+    # The weight of a term that no template has.
+    rare = F.when(F.col("notice"), F.log(F.lit(1.0 + len(dict(short))))).otherwise(F.log(F.lit(1.0 + len(dict(texts)))))
+    unit = ["path", "notice", "key"]
+    counted = units.repartition("path").select(
+        "path", "notice", F.xxhash64("unit").alias("key"), F.explode(terms(F.col("unit"))).alias("term")).groupBy(*unit, "term").count()
+    own = counted.join(F.broadcast(known), ["notice", "term"], "left").withColumn("own", F.col("count") * F.coalesce("idf", rare))
+    length = F.sqrt(F.sum(F.col("own") ** 2).over(W.partitionBy(unit)))
+    pairs = own.withColumn("length", length).select(*unit, "length", "own", F.inline("templates"))
+    return pairs.groupBy(*unit, "length", "licence", "template").agg(F.sum(F.col("own") * F.col("weight")).alias("product")).select(
+        "path", "notice", "licence", F.round(F.col("product") / F.col("length"), 6).alias("likeness"))
 
 
 def find_licences(files: DataFrame, least: float = 0.6, least_whole: float = 0.8) -> DataFrame:
@@ -145,24 +167,33 @@ def find_licences(files: DataFrame, least: float = 0.6, least_whole: float = 0.8
     counts, and of equal ones the first by name. Returns ``path``, ``licence``,
     ``likeness`` and ``origin``; nulls where no licence is found.
 
+    Only texts that speak of a licence state one: by a word such as "license" or
+    "copyright", or by a licence's short name with a version or after "under".
     Null and empty texts state nothing. Rows with a null path are left out, and
     repeated paths are one file whose statements are taken together.
     """
+    texts, short = full_texts(), notices()
+    names = short_names(texts + short)
+    speaks = statement_pattern(names)
+    # Cheaper than the pattern, and true wherever that matches.
+    may_speak = reduce(Column.__or__, (F.col("text").contains(n) for n in names), F.col("text").rlike(WORDS))
+    speaking = lambda units: F.filter(units, lambda u: u.rlike(speaks))
     files = files.select("path", "text").filter("path is not null")
-    stating = files.filter(F.col("text").rlike(STATEMENT))
     header = F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(F.regexp_extract("text", HEADER, 0))
-    whole = stating.select("path", F.regexp_replace(header, MARK, "").alias("unit")).filter(F.col("unit").rlike(STATEMENT))
-    plain = stating.select("path", F.regexp_replace("text", MARK, "").alias("text"))
+    stating = files.filter(may_speak).select(
+        "path", F.regexp_replace(header, MARK, "").alias("header"), F.regexp_replace("text", MARK, "").alias("text"))
     paragraphs = F.transform(F.split("text", r"\n\s*\n"), lambda p: F.regexp_replace(p, r"\s+", " "))
-    blocks = plain.select("path", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("block")).filter(
-        F.col("block").rlike(STATEMENT))
+    blocks = speaking(F.concat(F.split("text", "\n"), paragraphs))
     # A long line may hold a statement among other sentences.
-    units = blocks.select("path", F.explode(F.concat(F.array("block"), F.split("block", SENTENCE))).alias("unit")).filter(
-        F.col("unit").rlike(STATEMENT))
-    alike = compare(whole, full_texts(), least_whole).withColumn("notice", F.lit(False)).unionByName(
-        compare(units, notices(), least).withColumn("notice", F.lit(True)))
+    sentences = speaking(F.flatten(F.transform("blocks", lambda b: F.split(b, SENTENCE))))
+    split = stating.withColumn("blocks", blocks).select(
+        "path", speaking(F.array("header")).alias("whole"), F.array_distinct(F.concat("blocks", sentences)).alias("parts"))
+    marked = lambda units, notice: F.transform(units, lambda u: F.struct(F.lit(notice).alias("notice"), u.alias("unit")))
+    units = split.select("path", F.inline(F.concat(marked("whole", False), marked("parts", True))))
+    alike = compare(units, texts, short).filter(
+        F.col("likeness") >= F.when(F.col("notice"), least).otherwise(least_whole))
     best = F.min(F.struct("notice", (-F.col("likeness")).alias("order"), "licence", "likeness"))
-    stated = alike.groupBy("path").agg(best.alias("best")).select("path", "best.licence", "best.likeness")
+    stated = stored(alike.groupBy("path").agg(best.alias("best")).select("path", "best.licence", "best.likeness"), "licences")
 
     # A licence file speaks for its directory; of several, the one most like its template.
     folder = F.regexp_replace("path", r"/?[^/]*$", "")

@@ -68,6 +68,8 @@ def test_headers_and_full_texts_name_their_own_licence(spark):
         ("GPL-2.0", gnu.format("", 2)), ("GPL-3.0", gnu.format("", 3)), ("LGPL-2.1", gnu.format("Lesser ", 2.1)),
         ("AGPL-3.0", gnu.format("Affero ", 3)), ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
         ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("GPL-3.0", "Released under GPL-3.0-or-later"), ("GPL-3.0", "Licensed under GPLv3."), ("MIT", "Released under MIT"),
+        (None, "At MIT."), (None, "Version 2.0"), (None, "mit"),
         ("BSD-2-Clause", comment(texts["BSD-2-Clause"])), ("BSD-3-Clause", comment(texts["BSD-3-Clause"])), ("MIT", comment(texts["MIT"]))]
     rows = [(f"{i}/x.c", text) for i, (_, text) in enumerate(cases)] + [(f"{name}/LICENSE", text) for name, text in texts.items()]
     want = {f"{i}/x.c": name for i, (name, _) in enumerate(cases)} | {f"{name}/LICENSE": name for name in texts}
