@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import events as ev
-from flowscope.plans.prepare import dataset_dir
+from flowscope.session import work_dir
 from flowscope.sources.tables import read_table
+from flowscope.storage import current_table, replace_table
 
 
 def defaulted_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,8 +67,8 @@ def record_activity(spark: SparkSession, events: DataFrame, requests: DataFrame,
 
     Events whose id is already in the log are skipped, so a re-run adds no
     event twice; requests are counted again on a re-run, as the service does.
-    The merged counters are written to a fresh version folder and only then
-    become current, so a failure never leaves a half-written counter table.
+    The merged counters become current only when they are complete, so a failure
+    leaves the old ones. ``counters`` may be the table at ``counters_path`` itself.
     """
     fresh = ev.with_event_defaults(events)
     try:
@@ -78,21 +81,18 @@ def record_activity(spark: SparkSession, events: DataFrame, requests: DataFrame,
     fresh.write.mode("append").parquet(log_path)
 
     merged = ev.merge_counters(counters, ev.count_events(requests))
-    merged.write.mode("overwrite").parquet(counters_path)
-    return spark.read.parquet(counters_path).orderBy("name")
+    replace_table(merged, counters_path)
+    return current_table(spark, counters_path).orderBy("name")
 
 
 def record_api_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run :func:`record_activity` on the stored tables into the work area."""
-    out = dataset_dir(spark, base_dir, "api")
-    import uuid
-
-    run = uuid.uuid4().hex[:8]
+    out = work_dir(spark, "runs", f"api-{uuid.uuid4().hex[:10]}")
     return record_activity(
         spark,
         read_table(spark, base_dir, "api_events"),
         read_table(spark, base_dir, "api_requests"),
         read_table(spark, base_dir, "api_counters"),
-        f"{out}/{run}/event_log",
-        f"{out}/{run}/counters",
+        f"{out}/event_log",
+        f"{out}/counters",
     ).select("name", "value", F.col("updated_at"))

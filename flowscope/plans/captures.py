@@ -34,7 +34,7 @@ def status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failed_path(spark: SparkSession, base_dir: str) -> str:
     """Where the quarantine table of these captures lies."""
-    return f"{dataset_dir(spark, base_dir, 'quarantine')}/captures"
+    return f"{dataset_dir(spark, base_dir, 'quarantine', 'captures')}/captures"
 
 
 def packet_rows(spark: SparkSession, base_dir: str) -> DataFrame:

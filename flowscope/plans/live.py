@@ -40,7 +40,7 @@ def typed_flow_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_path(spark: SparkSession, base_dir: str) -> str:
     """Where the table of rejected live CSV files lies."""
-    return f"{dataset_dir(spark, base_dir, 'rejected')}/flow_csv"
+    return f"{dataset_dir(spark, base_dir, 'rejected', 'flow_csv_lines')}/flow_csv"
 
 
 def encoded_flow_csv(spark: SparkSession, base_dir: str) -> DataFrame:

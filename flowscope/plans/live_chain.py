@@ -45,8 +45,8 @@ def detect_captures(spark: SparkSession, captures: DataFrame, ledger: DataFrame,
         prediction_summary=f"{run_dir}/prediction_summary", attack_summary=f"{run_dir}/attack_summary",
         checkpoints=f"{run_dir}/checkpoints",
     )
-    dt.run_detector(spark, read_topic_files(spark, f"{run_dir}/topic", 4), bundle, paths, available_now=True)
-    return spark.read.schema(dt.DETECTION_SCHEMA).parquet(paths.detections)
+    dt.run_detector(read_topic_files(spark, f"{run_dir}/topic", 4), bundle, paths, available_now=True)
+    return dt.read_log(spark, paths.detections)
 
 
 def live_capture_detection(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,13 +28,13 @@ def prepare(spark: SparkSession, base_dir: str, out_dir: str, keep_id: bool = Fa
     return read_dataset(spark, f"{out_dir}/model_ready")
 
 
-def dataset_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
-    """Folder under the shared work area for outputs derived from ``base_dir``.
+def dataset_dir(spark: SparkSession, base_dir: str, kind: str, table: str = "labelled_flows") -> str:
+    """Folder under the shared work area for outputs derived from ``table`` in ``base_dir``.
 
-    Replacing the flow table there leads to a new folder, so a model is never
-    taken for one that was trained on the new flows.
+    Replacing that table leads to a new folder, so a model is never taken for one
+    that was trained on the new flows.
     """
-    version = path_version(spark, table_path(base_dir, "labelled_flows"))
+    version = path_version(spark, table_path(base_dir, table))
     tag = hashlib.sha1(f"{base_dir.rstrip('/')} {version}".encode()).hexdigest()[:12]
     return work_dir(spark, kind, tag)
 

@@ -1,9 +1,8 @@
 """Collapsing re-published live messages, however far apart the copies are.
 
-Messages with identical value bytes are copies. Each micro-batch writes what it
-saw of each distinct value (first offset, copies, last offset) to a folder of its
-own, which a replay overwrites. Reading merges these partial rows, so arrival
-order, batch boundaries and late copies change nothing, and no state is held.
+Messages with identical value bytes are copies. What each micro-batch saw of each
+distinct value (first offset, copies, last offset) is kept as a running summary,
+so arrival order, batch boundaries and late copies change nothing.
 NULL values are never copies: each one is its own group.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import messages as ms
-from flowscope.storage import read_batches
+from flowscope.streaming.summaries import Summary, totals
 
 
 def _key_columns(df: DataFrame) -> DataFrame:
@@ -33,8 +32,16 @@ def copies_in_batch(messages: DataFrame) -> DataFrame:
         F.max("msg_offset").alias("last_offset"))
 
 
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("value_key").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("last_offset").alias("last_offset"))
+
+
+COPIES = Summary(
+    "value_key string, first struct<msg_offset: bigint, source_file: string>, copies bigint, last_offset bigint",
+    copies_in_batch, _merge_copies)
+
+
 def merged_copies(spark: SparkSession, path: str) -> DataFrame:
     """One row per distinct value over all batches written so far."""
-    return read_batches(spark, path).groupBy("value_key").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("last_offset").alias("last_offset"),
-    ).select("first.msg_offset", "first.source_file", "copies", "last_offset")
+    return totals(spark, path, COPIES).select("first.msg_offset", "first.source_file", "copies", "last_offset")
