@@ -72,6 +72,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    fs, target = _file_system(spark, path)
+    return [child.getPath().getName() for child in fs.listStatus(target)] if fs.exists(target) else []
+
+
 def path_version(spark: SparkSession, path: str) -> str:
     """Text that changes when the files below ``path`` are replaced, added or removed."""
     fs, target = _file_system(spark, path)
