@@ -34,6 +34,12 @@ class Bundle:
                 return s
         raise BundleMismatch(f"bundle has no {kind.__name__} stage")
 
+    def require_features(self, df: DataFrame) -> None:
+        """Raise unless ``df`` has every feature that the model was trained on."""
+        missing = [f for f in self.features if f not in df.columns]
+        if missing:
+            raise BundleMismatch(f"input lacks the features {missing}")
+
     def check(self) -> Bundle:
         assembler = self.stage(VectorAssembler)
         if list(assembler.getInputCols()) != list(self.features):

@@ -69,6 +69,7 @@ def train_logistic(train: DataFrame, features: list[str] = tx.FEATURES, target:
 
 def score(df: DataFrame, bundle: Bundle) -> DataFrame:
     """Add prediction, probability (array of doubles), predicted_class and confidence."""
+    bundle.require_features(df)
     scored = bundle.model.transform(df.drop("label", "features", "scaled"))
     return scored.select(
         *df.columns,

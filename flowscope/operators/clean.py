@@ -12,10 +12,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from flowscope.functions import attack_family, is_finite, parse_number
 from flowscope.functions import taxonomy as tx
 
+# Numeric columns that name or label a flow.
+NOT_FEATURES = frozenset({"id", "src_port", "dst_port", "attempted_category"})
+
 # Cleaning steps in the order they are applied.
 STEPS: list[str] = ["drop_attempted", "drop_zero_endpoints", "drop_unmapped", "drop_non_finite"]
 
@@ -82,19 +86,25 @@ def row_filters(df: DataFrame) -> DataFrame:
     return drop_unmapped(drop_zero_endpoints(drop_attempted(df)))
 
 
-def clean_flows(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def numeric_features(df: DataFrame) -> list[str]:
+    """Every column that a model can learn from, in table order: all numbers but ids, ports and labels."""
+    return [f.name for f in df.schema.fields if f.name not in NOT_FEATURES
+            and (isinstance(f.dataType, NumericType) or f.name in tx.RATE_COLUMNS)]
+
+
+def clean_flows(df: DataFrame, keep: Iterable[str] = (), features: Iterable[str] = tx.FEATURES) -> DataFrame:
     """The model-ready table: the features in table order plus ``attack_category``.
 
     ``keep`` names identity columns to carry along (for instance ``id`` for the
     keyed split); they come first.
     """
+    wanted = set(features)
     keep = list(keep)
     kept = row_filters(df)
     kept = cast_numeric(kept)
     kept = drop_non_finite(kept)
     kept = with_family(kept)
-    features = [c for c in df.columns if c in tx.FEATURES]
-    return kept.select(*keep, *features, tx.TARGET)
+    return kept.select(*keep, *[F.col(f"`{c}`") for c in df.columns if c in wanted], tx.TARGET)
 
 
 def cleaning_funnel(df: DataFrame) -> DataFrame:

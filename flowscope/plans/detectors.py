@@ -15,8 +15,13 @@ from flowscope.functions import taxonomy as tx
 from flowscope.models import explain as ex
 from flowscope.models import train as tr
 from flowscope.models.bundle import Bundle, bundle_exists, contents, load_bundle, save_bundle
+from flowscope.operators import clean as cl
+from flowscope.operators.activity import ACTIVITY, with_source_activity
+from flowscope.operators.split import keyed_split
 from flowscope.plans.prepare import dataset_dir
 from flowscope.plans.reports import keyed
+from flowscope.sources.tables import read_flows
+from flowscope.storage import stored
 
 
 def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -80,6 +85,29 @@ def train_forest_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     return preds
 
 
+def active_flows(flows: DataFrame) -> DataFrame:
+    """Clean flows with ``id``, every numeric feature and their source's recent activity, split by id.
+
+    Activity is taken over all flows, also those that cleaning removes.
+    """
+    ready = cl.clean_flows(flows, keep=["id", "src_ip", "ts"], features=cl.numeric_features(flows))
+    return keyed_split(with_source_activity(ready, flows).drop("src_ip", "ts"))
+
+
+def train_with_source_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit and save a forest that also knows what each source did in the last minute.
+
+    Scans and floods show in many flows together. Every column but the target is a
+    feature, so numeric columns added to the table are trained on too. Returns the
+    test-side predictions with the activity they were based on.
+    """
+    rows = stored(active_flows(read_flows(spark, base_dir, check=False)), "active-flows")
+    features = [c for c in rows.columns if c not in ("id", "bucket", "split", tx.TARGET)]
+    bundle = tr.train_forest(rows.filter("split = 'train'"), features)
+    save_bundle(spark, bundle, bundle_path(spark, base_dir, "active-forest"))
+    return tr.test_predictions(rows.filter("split = 'test'"), bundle, ["id", tx.TARGET, *ACTIVITY])
+
+
 def train_logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the scaled multinomial logistic model; return its test-side predictions."""
     _, preds, _ = fit_logistic(spark, base_dir)
