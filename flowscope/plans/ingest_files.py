@@ -45,7 +45,7 @@ def write_by_file(rows: DataFrame, name: str):
 
 def _record(spark: SparkSession, outcomes: DataFrame, ledger: str) -> None:
     """Add files with their status to the ledger."""
-    ledger_rows(outcomes).coalesce(1).write.mode("append").parquet(batch_folder(ledger, "files"))
+    ledger_rows(outcomes).repartition(1).write.mode("append").parquet(batch_folder(ledger, "files"))
 
 
 def _clear_incoming(spark: SparkSession, files: DataFrame, ledger: str, archive_dir: str, failed_dir: str) -> None:
