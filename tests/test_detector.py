@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from flowscope.operators import clean as cl
 from flowscope.operators import messages as ms
 from flowscope.operators.incidents import incidents
 from flowscope.plans.api_activity import record_activity
+from flowscope.session import side_by_side
 from flowscope.sources.tables import read_flows, read_table
 from flowscope.sources.topic import read_topic_files
 from flowscope.storage import count_existing, current_table, read_batches, replace_table
@@ -68,6 +70,22 @@ def test_print_summaries_cuts_nothing(spark, capsys):
     assert lines[0] == "a\tb\tn" and lines[1] == f"{name}\tNone\t0" and len(lines) == 31
 
 
+def test_jobs_side_by_side_all_run_and_report_an_error(spark):
+    done, both = [], threading.Barrier(2, timeout=30)
+
+    def fail():
+        both.wait()
+        raise OSError("stopped")
+
+    def finish():
+        both.wait()
+        done.append(1)
+
+    with pytest.raises(OSError, match="stopped"):
+        side_by_side(fail, finish)
+    assert done == [1]
+
+
 def test_summary_blocks_hold_each_batch_once(monkeypatch):
     monkeypatch.setattr(summaries, "FAN_IN", 3)
     for batches in range(200):
