@@ -86,6 +86,21 @@ def test_jobs_side_by_side_all_run_and_report_an_error(spark):
     assert done == [1]
 
 
+def test_paced_watch_takes_half_of_the_time_at_most(monkeypatch):
+    now, shown = [100.0], []
+
+    def show(name):
+        shown.append(name)
+        now[0] += 20
+
+    monkeypatch.setattr(detector.time, "monotonic", lambda: now[0])
+    watch = detector.paced(show)
+    for name in range(30):
+        watch(name)
+        now[0] += 1
+    assert shown == [0, 20]
+
+
 def test_summary_blocks_hold_each_batch_once(monkeypatch):
     monkeypatch.setattr(summaries, "FAN_IN", 3)
     for batches in range(200):
