@@ -45,3 +45,15 @@ def test_logistic_coefficients_shape(spark, data_dir):
     assert coefs.count() == len(bundle.labels) * len(tx.FEATURES)
     top = ex.top_coefficients(coefs)
     assert top.count() == 20 * len(bundle.labels)
+
+
+def test_forests_of_a_grid_are_grown_in_parts_for_each_core(spark, data_dir):
+    k = keyed(spark, os.path.join(data_dir, "sf0.001")).coalesce(1)
+    train, test = k.filter("split = 'train'"), k.filter("split = 'test'")
+    dealt = tr.dealt_out(train)
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert dealt.exceptAll(train).isEmpty() and dealt.count() == train.count()
+    ranked = tr.tune_forest(spark, train, test, grid={"maxDepth": [2, 5], "numTrees": [3, 4]}).collect()
+    assert {(r["max_depth"], r["num_trees"]) for r in ranked} == {(2, 3), (2, 4), (5, 3), (5, 4)} and len(ranked) == 4
+    alone = tr.metrics(tr.test_predictions(test, tr.train_forest(train, maxDepth=5, numTrees=4))).first()
+    assert [r["accuracy"] for r in ranked if (r["max_depth"], r["num_trees"]) == (5, 4)] == [alone["accuracy"]]
