@@ -42,6 +42,6 @@ COPIES = Summary(
     copies_in_batch, _merge_copies)
 
 
-def merged_copies(spark: SparkSession, path: str) -> DataFrame:
-    """One row per distinct value over all batches written so far."""
+def merged_copies(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One row per distinct value over all batches written so far, by one stream or several."""
     return totals(spark, path, COPIES).select("first.msg_offset", "first.source_file", "copies", "last_offset")

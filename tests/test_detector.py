@@ -193,3 +193,20 @@ def test_counters_grow_from_their_own_table_and_events_are_logged_once(spark, da
     added = {r["counter_name"]: r["count"] for r in requests.groupBy("counter_name").count().collect()}
     assert {r["name"]: r["value"] for r in again.collect()} == {n: v + added.get(n, 0) for n, v in first.items()}
     assert spark.read.parquet(where[0]).count() == events.count()
+
+
+def test_detectors_that_share_a_topic_run_side_by_side_and_sum_up(spark, data_dir, scratch, bundle):
+    messages = read_table(spark, f"{data_dir}/sf0.001", "flow_messages")
+    both, seen = [_paths(f"{scratch}/{share}") for share in range(2)], []
+
+    def run(share):
+        messages.filter(F.col("msg_offset") % 2 == share).write.parquet(f"{scratch}/topic/{share}")
+        detector.run_detector(read_topic_files(spark, f"{scratch}/topic/{share}"), bundle, both[share], available_now=True,
+                              watch=lambda df: seen.append(df.columns), watched=both, name=f"detector-{share}")
+
+    side_by_side(lambda: run(0), lambda: run(1))
+    scored = detector.detections(messages, bundle)
+    live = detector.live_summaries(spark, *both).filter("summary = 'PREDICTION_SUMMARY_STREAM'")
+    expected = detector.prediction_counts(scored)
+    assert sorted(map(str, live.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
+    assert len(seen) == 2
