@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions import is_finite
 from flowscope.operators.ranges import running_sum
+from flowscope.storage import stored
 
 
 def _values(df: DataFrame, features: list[str], side: str) -> DataFrame:
@@ -23,10 +24,11 @@ def distribution_distance(training: DataFrame, live: DataFrame, features: list[s
     That is the largest difference, over all numbers, between the shares of values
     up to that number. Returns ``feature``, ``training_values``, ``live_values``
     (finite values on each side) and ``distance``, NULL if a side has none. Exact:
-    equal values are counted first, and the counts are summed up in ranges.
+    equal values are counted first, and the counts are summed up in ranges. The counts
+    are stored, so both tables are read and prepared only once.
     """
-    counts = _values(training, features, "training").unionByName(_values(live, features, "live")).groupBy(
-        "feature", "value").agg(F.sum("training").alias("training"), F.sum("live").alias("live"))
+    counts = stored(_values(training, features, "training").unionByName(_values(live, features, "live")).groupBy(
+        "feature", "value").agg(F.sum("training").alias("training"), F.sum("live").alias("live")), "value-counts")
     sums = running_sum(counts, ["feature"], "value", ["training", "live"])
     sizes = counts.groupBy("feature").agg(F.sum("training").alias("training_values"), F.sum("live").alias("live_values"))
     shares = sums.join(F.broadcast(sizes), "feature").withColumn(

@@ -37,6 +37,19 @@ def test_distance_equals_brute_force(spark):
         assert got[1].distance == 1 and got[2].distance == 0
 
 
+def test_distance_prepares_each_row_once(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(number):
+        prepared.add(1)
+        return float(number)
+
+    sides = [spark.range(rows).select(counted("id").alias("a")) for rows in (50, 100)]
+    assert [r.distance for r in distribution_distance(*sides, ["a"]).collect()] == [0.5]
+    assert prepared.value == 150
+
+
 def test_stored_drift(spark, data_dir):
     rows = live.feature_drift(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert len(rows) == 19 and all(0 <= r.distance <= 1 for r in rows)
