@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowscope.functions import taxonomy as tx
@@ -9,6 +10,7 @@ from flowscope.models import explain as ex
 from flowscope.models import train as tr
 from flowscope.models.bundle import bundle_exists, contents, load_bundle, save_bundle
 from flowscope.operators import split as sp
+from flowscope.plans import detectors
 from flowscope.plans.reports import keyed
 
 
@@ -57,3 +59,12 @@ def test_forests_of_a_grid_are_grown_in_parts_for_each_core(spark, data_dir):
     assert {(r["max_depth"], r["num_trees"]) for r in ranked} == {(2, 3), (2, 4), (5, 3), (5, 4)} and len(ranked) == 4
     alone = tr.metrics(tr.test_predictions(test, tr.train_forest(train, maxDepth=5, numTrees=4))).first()
     assert [r["accuracy"] for r in ranked if (r["max_depth"], r["num_trees"]) == (5, 4)] == [alone["accuracy"]]
+
+
+@pytest.mark.parametrize("job", [detectors.train_forest_bundle, detectors.train_logistic_model])
+def test_reading_test_predictions_scores_nothing_again(spark, data_dir, job):
+    base = os.path.join(data_dir, "sf0.001")
+    predictions = job(spark, base)
+    assert predictions.columns == ["id", tx.TARGET, "predicted_class", "confidence"]
+    assert predictions.count() == keyed(spark, base).filter("split = 'test'").count()
+    assert not any("labelled_flows" in file for file in predictions.inputFiles())
