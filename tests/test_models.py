@@ -61,6 +61,13 @@ def test_forests_of_a_grid_are_grown_in_parts_for_each_core(spark, data_dir):
     assert [r["accuracy"] for r in ranked if (r["max_depth"], r["num_trees"]) == (5, 4)] == [alone["accuracy"]]
 
 
+def test_each_core_gets_as_many_training_parts(spark, data_dir):
+    cores = spark.sparkContext.defaultParallelism
+    train = keyed(spark, os.path.join(data_dir, "sf0.001"))
+    for parts, dealt in ((1, cores), (cores + 1, 2 * cores)):
+        assert tr.dealt_out(train.repartition(parts)).rdd.getNumPartitions() == dealt
+
+
 @pytest.mark.parametrize("job", [detectors.train_forest_bundle, detectors.train_logistic_model])
 def test_reading_test_predictions_scores_nothing_again(spark, data_dir, job):
     base = os.path.join(data_dir, "sf0.001")
