@@ -12,6 +12,7 @@ from flowscope.models.bundle import bundle_exists, contents, load_bundle, save_b
 from flowscope.operators import split as sp
 from flowscope.plans import detectors
 from flowscope.plans.reports import keyed
+from flowscope.session import work_dir
 
 
 def test_forest_invariants_and_reload(spark, data_dir, scratch):
@@ -68,6 +69,16 @@ def test_each_core_gets_as_many_training_parts(spark, data_dir):
         assert tr.dealt_out(train.repartition(parts)).rdd.getNumPartitions() == dealt
 
 
+def test_flows_are_cleaned_once_for_both_models(spark, data_dir, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(detectors, "keyed", lambda *args: cleaned.append(args) or keyed(*args))
+    monkeypatch.setattr(detectors, "bundle_path", lambda spark, base, name: f"{work_dir(spark, 'bundles-of-a-test')}/{name}")
+    base = os.path.join(data_dir, "sf0.001")
+    rows = {r["model"]: r for r in detectors.compare_models(spark, base).collect()}
+    assert len(cleaned) == 1 and set(rows) == {"random_forest", "logistic_regression"}
+    assert {r["rows"] for r in rows.values()} == {keyed(spark, base).filter("split = 'test'").count()}
+
+
 @pytest.mark.parametrize("job", [detectors.train_forest_bundle, detectors.train_logistic_model])
 def test_reading_test_predictions_scores_nothing_again(spark, data_dir, job):
     base = os.path.join(data_dir, "sf0.001")
