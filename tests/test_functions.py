@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from flowscope.functions import (
-    attack_family, base_name, class_name, file_stem, json_number, parse_number, parse_whole, protocol_name,
+    attack_family, base_name, class_name, file_stem, is_finite, json_number, parse_number, parse_whole, protocol_name,
 )
 
 
@@ -60,3 +60,8 @@ def test_class_name_unknown(spark):
 def test_json_number(spark):
     got = _one(spark, json_number, [80.0, 0.25, float("inf"), float("-inf"), float("nan"), None], "double")
     assert got == ["80", "0.25", "Infinity", "-Infinity", "null", "null"]
+
+
+def test_is_finite(spark):
+    got = _one(spark, is_finite, [1.5, -0.0, 1.7e308, math.inf, -math.inf, math.nan, None], "double")
+    assert got == [True, True, True, False, False, False, False]

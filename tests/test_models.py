@@ -10,9 +10,11 @@ from flowscope.models import explain as ex
 from flowscope.models import train as tr
 from flowscope.models.bundle import bundle_exists, contents, load_bundle, save_bundle
 from flowscope.operators import split as sp
+from flowscope.operators.clean import clean_flows
 from flowscope.plans import detectors
 from flowscope.plans.reports import keyed
 from flowscope.session import work_dir
+from flowscope.sources.tables import read_flows
 
 
 def test_forest_invariants_and_reload(spark, data_dir, scratch):
@@ -79,6 +81,12 @@ def test_flows_are_cleaned_once_for_both_models(spark, data_dir, monkeypatch):
     assert {r["rows"] for r in rows.values()} == {keyed(spark, base).filter("split = 'test'").count()}
 
 
+def test_a_rate_is_parsed_once_to_filter_by_it(spark, data_dir):
+    plan = clean_flows(read_flows(spark, os.path.join(data_dir, "sf0.001"))).select("protocol")
+    text = spark._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "simple")
+    assert text.count("RLIKE(") == 2
+
+
 @pytest.mark.parametrize("job", [detectors.train_forest_bundle, detectors.train_logistic_model])
 def test_reading_test_predictions_scores_nothing_again(spark, data_dir, job):
     base = os.path.join(data_dir, "sf0.001")
