@@ -43,8 +43,11 @@ def decode_captures(captures: DataFrame) -> DataFrame:
     Processed files give one row per IP packet with ``error`` NULL; failed
     files give one row with the error and no packet fields. ``source_file`` is
     the percent-decoded base name of the path.
+
+    Decoding takes far longer than moving the files' bytes, and a small table of
+    captures would be read by one task or two, so the files are dealt out first.
     """
-    decoded = captures.select("path", "content").mapInPandas(decode_partition, DECODED_SCHEMA)
+    decoded = captures.select("path", "content").repartition("path").mapInPandas(decode_partition, DECODED_SCHEMA)
     return decoded.withColumn("source_file", base_name("path"))
 
 

@@ -146,3 +146,16 @@ def test_stitched_flows_match_brute_force(spark):
     per_file = fl.flow_features(fl.assign(pk))
     total = per_file.agg(F.sum(F.col("total_fwd_packets") + F.col("total_bwd_packets"))).first()[0]
     assert total == len(rows) and per_file.count() >= len(got)
+
+
+def test_captures_of_one_file_are_decoded_by_several_tasks(spark):
+    # Contents made up for the test: none is a capture, so each gives one row with its error.
+    captures = spark.createDataFrame([(f"/in/{i}.pcap", b"no capture") for i in range(40)], "path string, content binary").coalesce(1)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        tasks = fl.decode_captures(captures).groupBy(F.spark_partition_id().alias("task")).agg(F.count("error").alias("n")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(tasks) > 1 and sum(row["n"] for row in tasks) == 40
